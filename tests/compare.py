@@ -48,12 +48,14 @@ def _canon(v, digits):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _canon(x, digits)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, _canon(x, digits)) for k, x in v.items()))
     if isinstance(v, list | tuple | np.ndarray):
         return tuple(_canon(x, digits) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_canon(x, digits) for x in v)
+        return tuple(sorted((k, _canon(x, digits)) for k, x in v.asDict().items()))
     return v
 
 

@@ -4,9 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from urbanpulse.operators import trips as T
+from urbanpulse.sources.archives import read_zipped_csv
 from urbanpulse.sources.tables import read_table
 
+# Columns of a raw trip archive member and how each is typed on load.
+RAW_TRIP_TYPES = {
+    "fecha": "date", "idBike": "double", "fleet": "double", "trip_minutes": "double",
+    "geolocation_unlock": "string", "address_unlock": "string", "unlock_date": "timestamp_ntz",
+    "locktype": "string", "unlocktype": "string", "geolocation_lock": "string",
+    "address_lock": "string", "lock_date": "timestamp_ntz", "station_unlock": "double",
+    "dock_unlock": "double", "unlock_station_name": "string", "station_lock": "double",
+    "dock_lock": "double", "lock_station_name": "string",
+}
+
 
 def cleaned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned trips table built from ``bike_trips``."""
@@ -55,3 +68,30 @@ def top_unlock_stations(spark: SparkSession, tables_dir: str, n: int | None = 10
 
 def modal_unlock_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.modal_stations(cleaned_trips(spark, tables_dir))
+
+
+def typed_archive_trips(spark: SparkSession, archive_glob: str) -> DataFrame:
+    """Raw trips of every CSV member of the landed monthly ZIP archives, typed.
+
+    Columns are picked by header name, so members may order them freely;
+    values that do not parse become NULL; empty fields are NULL.
+    """
+    raw = read_zipped_csv(spark, archive_glob, list(RAW_TRIP_TYPES), sep=";")
+    typed = []
+    for c, t in RAW_TRIP_TYPES.items():
+        if t == "string":
+            typed.append(F.when(F.col(c) != "", F.col(c)).alias(c))
+        else:
+            typed.append(F.when(F.trim(F.col(c)) != "", F.trim(F.col(c))).try_cast(t).alias(c))
+    return raw.select(*typed, "source_member")
+
+
+def load_trip_archives(spark: SparkSession, archive_glob: str,
+                       out_path: str | None = None) -> DataFrame:
+    """Cleaned trips of all landed archives; written to ``out_path`` when given and
+    returned as read back from there."""
+    cleaned = T.clean_trips(typed_archive_trips(spark, archive_glob))
+    if out_path is None:
+        return cleaned
+    cleaned.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -51,7 +51,7 @@ def load_json_folder(spark: SparkSession, json_dir: str, raw_dir: str) -> DataFr
     from the written tables.
     """
     loaded = []
-    for path in list_files(spark, json_dir, ".json"):
+    for path in list_files(spark, json_dir, ".json", include_folders=True):
         name = path.rstrip("/").rsplit("/", 1)[-1][: -len(".json")]
         target = f"{raw_dir.rstrip('/')}/{name}"
         if exists(spark, target):

@@ -16,13 +16,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Full paths of the files directly inside ``folder`` ending in ``suffix``, sorted."""
+def list_files(spark: SparkSession, folder: str, suffix: str = "",
+               include_folders: bool = False) -> list[str]:
+    """Full paths of the entries directly inside ``folder`` ending in ``suffix``, sorted;
+    files only unless ``include_folders`` (a folder written by Spark counts as one file)."""
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return []
     out = [str(s.getPath().toString()) for s in fs.listStatus(p)
-           if s.isFile() and s.getPath().getName().endswith(suffix)]
+           if (s.isFile() or include_folders) and s.getPath().getName().endswith(suffix)]
     return sorted(out)
 
 

@@ -64,7 +64,12 @@ def parse_access_log(lines: DataFrame, pattern: str = DEFAULT_LOG_PATTERN,
     fields = list(fields or LOG_FIELDS)
     value = F.col(value_col)
     matched = F.coalesce(value.rlike(pattern), F.lit(False))
-    extracted = {name: F.regexp_extract(value, pattern, i + 1) for i, name in enumerate(fields)}
+    # One match per line: the groups are packed into one string separated by a
+    # line feed, which no group can hold ('.' and the classes stop at line ends).
+    whole = f"^(?s:.*?)(?:{pattern})(?s:.*)\\z"
+    packed = F.regexp_replace(value, whole, "\n".join(f"${i + 1}" for i in range(len(fields))))
+    groups = F.split(packed, "\n", -1)
+    extracted = {name: F.get(groups, i) for i, name in enumerate(fields)}
     time_text = extracted["time"]
     local_text = F.regexp_extract(time_text, _TIME_SHAPE, 1)
     offset = F.regexp_extract(time_text, _TIME_SHAPE, 2)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse.functions.clock import MINUTES_PER_DAY, minute_from_hhmm, minute_to_hhmm
 from urbanpulse.operators.ordering import positions_within_groups
+from urbanpulse.operators.routing import route
 
 FIELD_SEPARATOR = ";"
 
@@ -66,13 +67,13 @@ def _field(i: int) -> Column:
 
 def clock_fields(lines: DataFrame, has_header: bool = True) -> DataFrame:
     """Departure and arrival clock fields of valid-shape lines as minute of day and HH:MM."""
-    shaped = with_shape(data_lines(lines, has_header)).where("is_valid")
+    shaped = with_shape(data_lines(lines, has_header))
     dep = minute_from_hhmm(_field(10))
     arr = minute_from_hhmm(_field(12))
-    return shaped.select(
+    return route(shaped, F.col("is_valid"), [
         "file_name", "line_no",
         dep.alias("dep_minute"), minute_to_hhmm(dep).alias("dep_hhmm"),
-        arr.alias("arr_minute"), minute_to_hhmm(arr).alias("arr_hhmm"))
+        arr.alias("arr_minute"), minute_to_hhmm(arr).alias("arr_hhmm")])
 
 
 def _airport(id_field: int) -> Column:
@@ -109,11 +110,11 @@ def load_flights(lines: DataFrame, has_header: bool = True,
     staged = typed.withColumn(
         "__reason", F.when(~F.col("is_valid"), F.lit("shape"))
         .when(~types_ok, F.lit("type")))
-    flights = staged.where(F.col("__reason").isNull()).select(
-        "file_name", "line_no", "fl_date_raw", "origin", "dest",
-        "dep_minute", "dep_delay", "arr_minute", "arr_delay")
-    rejects = staged.where(F.col("__reason").isNotNull()).select(
-        "file_name", "line_no", "value", F.col("__reason").alias("reason"))
+    ok = F.col("__reason").isNull()
+    flights = route(staged, ok, ["file_name", "line_no", "fl_date_raw", "origin", "dest",
+                                 "dep_minute", "dep_delay", "arr_minute", "arr_delay"])
+    rejects = route(staged, ~ok, ["file_name", "line_no", "value",
+                                  F.col("__reason").alias("reason")])
     return flights, rejects
 
 

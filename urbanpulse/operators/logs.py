@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanpulse.operators.routing import route
+
 # Combined log format with any referrer; the groups are named by LOG_FIELDS.
 DEFAULT_LOG_PATTERN = (
     r'(\d+\.\d+\.\d+\.\d+) - - \[(.+)\]\s+"(\w+)\s+(\S+)\s+(\S+)" (\d+) (\d+) "(.*)" "(.+)"'
@@ -63,38 +65,42 @@ def parse_access_log(lines: DataFrame, pattern: str = DEFAULT_LOG_PATTERN,
     """
     fields = list(fields or LOG_FIELDS)
     value = F.col(value_col)
+    keep = [c for c in lines.columns if c != value_col]
     matched = F.coalesce(value.rlike(pattern), F.lit(False))
     # One match per line: the groups are packed into one string separated by a
     # line feed, which no group can hold ('.' and the classes stop at line ends).
+    # Each stage is its own projection so the match is evaluated once per line.
     whole = f"^(?s:.*?)(?:{pattern})(?s:.*)\\z"
     packed = F.regexp_replace(value, whole, "\n".join(f"${i + 1}" for i in range(len(fields))))
-    groups = F.split(packed, "\n", -1)
-    extracted = {name: F.get(groups, i) for i, name in enumerate(fields)}
+    stage = lines.select(*keep, value, matched.alias("__matched"),
+                         F.when(matched, F.split(packed, "\n", -1)).alias("__g"))
+    extracted = {name: F.get(F.col("__g"), i) for i, name in enumerate(fields)}
     time_text = extracted["time"]
     local_text = F.regexp_extract(time_text, _TIME_SHAPE, 1)
     offset = F.regexp_extract(time_text, _TIME_SHAPE, 2)
     local_ts = F.when(time_text.rlike(_TIME_SHAPE), _wall_time(local_text, time_format))
 
-    keep = [c for c in lines.columns if c != value_col]
     typed = {
         "status": lambda c: c.try_cast("int"),
         "bytes": lambda c: c.try_cast("long"),
     }
     columns = []
+    names = []
     for name in fields:
         if name == "time":
             columns += [local_ts.alias("local_ts"), offset.alias("utc_offset")]
+            names += ["local_ts", "utc_offset"]
         else:
             columns.append(typed.get(name, lambda c: c)(extracted[name]).alias(name))
-    staged = lines.select(*keep, value, matched.alias("__matched"),
-                          F.when(matched, F.struct(*columns)).alias("__req"))
+            names.append(name)
+    staged = stage.select(*keep, value, "__matched", *columns)
     staged = staged.withColumn(
         "__reason",
         F.when(~F.col("__matched"), F.lit("no_match"))
-        .when(F.col("__req.local_ts").isNull(), F.lit("bad_time")))
-    parsed = staged.where(F.col("__reason").isNull()).select(*keep, "__req.*")
-    rejects = staged.where(F.col("__reason").isNotNull()).select(
-        *keep, value, F.col("__reason").alias("reason"))
+        .when(F.col("local_ts").isNull(), F.lit("bad_time")))
+    ok = F.col("__reason").isNull()
+    parsed = route(staged, ok, [*keep, *names])
+    rejects = route(staged, ~ok, [*keep, value, F.col("__reason").alias("reason")])
     return parsed, rejects
 
 

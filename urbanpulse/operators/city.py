@@ -291,9 +291,13 @@ def most_reviewed_listings(prepared: DataFrame, nearby: DataFrame,
                            p: float = REVIEW_PERCENTILE) -> DataFrame:
     """Listings at or above their area's exact ``p`` percentile of review counts
     (linear interpolation), with their nearby premises."""
+    # Spark's exact percentile keeps one count per distinct value, so memory is
+    # bounded by distinct review counts, not by listings. Its interpolation is
+    # done in binary floating point (10 + 0.2 * 90 gives 28.000000000000014);
+    # rounding to 9 decimals restores the exact value for integer counts.
     thresholds = (prepared.where(F.col("number_of_reviews").isNotNull())
                   .groupBy("district", "neighbourhood")
-                  .agg(F.percentile(F.col("number_of_reviews").cast("double"), p)
+                  .agg(F.round(F.percentile(F.col("number_of_reviews").cast("double"), p), 9)
                        .alias("threshold")))
     picked = prepared.join(thresholds, ["district", "neighbourhood"], "inner").where(
         F.col("number_of_reviews") >= F.col("threshold"))

@@ -29,3 +29,15 @@ def test_trip_jobs_match_sql(spark, tables_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_trip_jobs_match_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_all_stations_ranked_without_limit(spark, tables_dir):
+    from urbanpulse.operators import trips as T
+    cleaned = P.cleaned_trips(spark, tables_dir)
+    got = [(r.address_unlock, r.trips, r.rank)
+           for r in T.top_stations(cleaned, None).orderBy("rank").collect()]
+    counts = T.address_counts(cleaned).collect()
+    expected = sorted(((r.address_unlock, r.trips) for r in counts),
+                      key=lambda x: (-x[1], x[0].encode("utf-8")))
+    assert got == [(a, t, i + 1) for i, (a, t) in enumerate(expected)]
+    assert [r.rank for r in T.top_stations(cleaned, 0).collect()] != []

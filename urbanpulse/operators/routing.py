@@ -2,7 +2,7 @@
 
 ``df.where(cond)`` on top of a costly projection is pushed below it by the
 optimizer, which then evaluates the projection's expressions again inside the
-filter condition (once per reference). Routing rows with a generator (an
+filter condition (once per use). Routing rows with a generator (an
 array of zero or one struct, then ``inline``) keeps the projection evaluated
 once per row and the selection a cheap per-row step.
 """

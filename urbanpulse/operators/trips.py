@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanpulse.operators.ordering import positions_within_groups
 from urbanpulse.operators.profile import non_null_profile
 
 # Columns of a cleaned trip row, in output order.
@@ -170,13 +171,14 @@ def top_stations(trips: DataFrame, n: int | None = 10,
     """
     counts = address_counts(trips, address_col)
     order = [F.col("trips").desc(), F.col(address_col).asc()]
-    ranked_input = counts.orderBy(*order)
     if n:
-        ranked_input = ranked_input.limit(int(n))
-    # The window runs on at most one row per distinct address.
-    w = Window.orderBy(*order)
-    return ranked_input.select(address_col, "trips",
-                               F.row_number().over(w).cast("int").alias("rank"))
+        # At most n rows reach the ranking window.
+        top = counts.orderBy(*order).limit(int(n))
+        return top.select(address_col, "trips",
+                          F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+    # Every address ranked: positions come from range partitions, not one task.
+    return positions_within_groups(counts, [], order, name="rank").select(
+        address_col, "trips", "rank")
 
 
 def modal_stations(trips: DataFrame, address_col: str = "address_unlock") -> DataFrame:

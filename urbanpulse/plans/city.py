@@ -11,7 +11,7 @@ from urbanpulse.operators import city as C
 from urbanpulse.operators import tables as TB
 from urbanpulse.sources.tables import read_table
 
-# Reference date of the standard city run.
+# As-of date of the standard city run.
 DEFAULT_AS_OF = datetime.date(2024, 6, 1)
 
 

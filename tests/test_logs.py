@@ -54,3 +54,10 @@ def test_parse_rules_on_made_up_lines(spark):
     assert flagged == {1: True, 5: False}
     assert [r.hour for r in L.hits_per_hour(parsed).orderBy("hour").collect()] == [2, 23]
     assert L.hits_per_hour_dash_referrer(parsed).where(F.col("hour") == 23).count() == 1
+
+
+def test_pattern_is_matched_once_per_line(spark, tables_dir):
+    lines = spark.read.parquet(f"{tables_dir}/access_log.parquet")
+    parsed, _ = L.parse_access_log(lines)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1

@@ -94,10 +94,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         .groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "words", "items"))
                                .alias("candidates")), "benchmark-candidates"
     ).withColumnRenamed("doc_id", "candidate_id")
+    # By themselves the ids are few bytes, so they can be broadcast where the candidates cannot.
+    ids = stored(candidates.select("candidate_id"), "benchmark-candidate-ids")
     same = F.col("doc_id").eqNullSafe(F.col("candidate_id"))
 
     is_there = lambda x: F.slice("words", x["start"] + 1, F.size(x["words"])) == x["words"]
-    checked = (rows.join(candidates.select("candidate_id"), same, "left_semi")
+    checked = (rows.join(ids, same, "left_semi")
                .join(candidates, same)
                .select("doc_id", exact_words(F.col("text")).alias("words"), "candidates")
                .select("doc_id", F.size("words").alias("n_words"),
@@ -107,7 +109,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     items = F.array_sort(F.array_distinct(F.flatten("there.items")))
     empty = checked.select("doc_id", "n_words", F.array_sort(hits).alias("hits"),
                            items.alias("items"))
-    clean = (found.filter("place = 0").join(candidates.select("candidate_id"), same, "left_anti")
+    clean = (found.filter("place = 0").join(ids, same, "left_anti")
              .select("doc_id", "n_words", F.array().cast(empty.schema["hits"].dataType).alias("hits"),
                      F.array().cast("array<string>").alias("items")))
     return empty.union(clean)

@@ -26,7 +26,7 @@ from urbanpulse.llm.words import (LOWER, SPACE, mixed, row_sums, runs, span_hash
 SHINGLE = 5
 PERCENT = 80
 #: Tokens that a group holds before it is divided; bounds the memory to compare two groups.
-GROUP_TOKENS = 1 << 18
+GROUP_TOKENS = 1 << 20
 #: The table of frequent tokens has this many entries, whatever the corpus.
 FREQUENCY_BITS = 22
 _CHUNK = 1 << 22
@@ -121,7 +121,10 @@ def row_sums_wrapping(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of groups that share a token, from rows (token, cell, set) in that order."""
+    """Pairs of groups that share tokens, and how many, from rows (token, cell, set) in order.
+
+    A group that holds a token in two different sets meets itself.
+    """
     def pairs(rows):
         token, cell, own = rows
         same = np.append(token[1:] == token[:-1], False)
@@ -146,8 +149,9 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield found
 
     def batch_of(found):
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        (a, b), times = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(times)],
+                                          names=["a", "b", "common"])
 
     rest = None
     for batch in batches:
@@ -170,7 +174,7 @@ def _token_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             keys = [batch.column(i).slice(row, len(bounds) - 1) for i in (0, 1)]
             sets = [tokens[a:b].tobytes() for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([*keys, pa.array(sets, pa.binary())],
-                                             names=["cell", "set_id", "tokens"])
+                                             names=["unit", "set_id", "tokens"])
 
 
 def similar_pairs(queries: list[np.ndarray], group: list[np.ndarray],
@@ -222,6 +226,62 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
+def _qualifying(meetings: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of groups that may hold similar sets, by size and by shared prefix tokens.
+
+    Of two sets, the one whose prefix ends first has every common token either in both prefixes
+    or behind its own prefix. So the tokens common to the prefixes (here: to the prefixes of all
+    members) plus the longer rest must reach the overlap that the similarity asks for.
+    """
+    sizes = cells.groupBy("cell").agg(F.min("n_shingles").alias("least"),
+                                      F.max("n_shingles").alias("most"))
+    pairs = meetings.groupBy("a", "b").agg(F.sum("common").alias("common"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("cell").alias(side), F.col("least").alias(f"least_{side}"),
+                                        F.col("most").alias(f"most_{side}")), side)
+    longest, shortest = F.greatest("least_a", "least_b"), F.least("most_a", "most_b")
+    rest = F.ceil(F.greatest("most_a", "most_b") * percent / 100) - 1
+    overlap = (F.col("least_a") + F.col("least_b")) * percent / (100 + percent)
+    return pairs.filter((F.col("a") == F.col("b")) | (
+        (100 * shortest >= percent * longest) & (F.col("common") + rest >= overlap - 1e-6))
+    ).select("a", "b")
+
+
+def _units(meetings: DataFrame, cells: DataFrame) -> DataFrame:
+    """(cell, unit): which groups travel together when token sets are compared.
+
+    Groups that meet in a chain are merged, up to the size limit, where that moves fewer tokens
+    than bringing them together pair by pair.
+    """
+    sizes = cells.groupBy("cell").agg(F.sum("n_shingles").alias("tokens"))
+    pairs = meetings.select("a", F.explode(F.array("a", "b")).alias("cell"))
+    met = pairs.groupBy("cell").agg(F.count("*").alias("times")).join(sizes, "cell")
+    chains = met.join(connected_components(meetings).withColumnRenamed("id", "cell"), "cell",
+                      "left").withColumn("chain", F.coalesce("component", "cell"))
+    plans = chains.groupBy("chain").agg(
+        F.ceil(F.sum("tokens") / GROUP_TOKENS).alias("parts"),
+        F.sum("tokens").alias("all_tokens"), F.sum(F.col("tokens") * F.col("times")).alias("moved"))
+    merged = F.col("parts") * F.col("all_tokens") <= F.col("moved")
+    return chains.join(plans, "chain").select("cell", F.when(
+        merged, F.xxhash64("chain", F.pmod("cell", "parts"))).otherwise(F.col("cell")).alias("unit"))
+
+
+def _opened(meetings: DataFrame, units: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows (left, right) with the sets of units that meet; right is null for a unit by itself."""
+    for side in ("a", "b"):
+        meetings = (meetings.join(units.select(F.col("cell").alias(side),
+                                               F.col("unit").alias(f"unit_{side}")), side))
+    pairs = stored(meetings.select(F.least("unit_a", "unit_b").alias("a"),
+                                   F.greatest("unit_a", "unit_b").alias("b")).distinct(),
+                   "unit-meetings")
+    left = groups.select(F.col("unit").alias("a"), F.col("sets").alias("left"))
+    right = groups.select(F.col("unit").alias("b"), F.col("sets").alias("right"))
+    alone = pairs.filter("a = b").join(left, "a").select(
+        "left", F.lit(None).cast(right.schema["right"].dataType).alias("right"))
+    return alone.union(pairs.filter("a <> b").join(left, "a").join(right, "b")
+                       .select("left", "right"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, and component_id, the smallest id that can be
@@ -246,24 +306,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     matrix = (signatures.select("near", "set_a", "prefix").join(large, "near", "left")
               .select(F.explode("prefix").alias("token"), cell, F.col("set_a").alias("own")))
-    meetings = stored(matrix.repartition("token").sortWithinPartitions("token", "cell", "own")
-                      .mapInArrow(_meetings, "a long, b long").distinct(), "group-meetings")
-    met = meetings.select(F.explode(F.array("a", "b")).alias("cell")).distinct()
-    members = stored(sets.filter("set_id is not null").join(large, "near", "left")
-                     .select("set_id", cell).join(met, "cell", "left_semi"), "group-members")
+    cells = (sets.filter("set_id is not null").join(large, "near", "left")
+             .select("set_id", "n_shingles", cell))
+    meetings = matrix.repartition("token").sortWithinPartitions("token", "cell", "own").mapInArrow(
+        _meetings, "a long, b long, common long")
+    meetings = stored(_qualifying(meetings, cells, percent), "group-meetings")
+    units = stored(_units(meetings, cells), "group-units")
+    members = stored(cells.join(units, "cell").select("set_id", "unit"), "group-members")
     groups = stored(
         members.join(rows.withColumnRenamed("doc_id", "set_id"), "set_id")
-        .dropDuplicates(["set_id"]).select("cell", "set_id", "text")
+        .dropDuplicates(["set_id"]).select("unit", "set_id", "text")
         .mapInArrow(functools.partial(_token_sets, size=shingle),
-                    "cell long, set_id long, tokens binary")
-        .groupBy("cell").agg(F.collect_list(F.struct("set_id", "tokens")).alias("sets")),
+                    "unit long, set_id long, tokens binary")
+        .groupBy("unit").agg(F.collect_list(F.struct("set_id", "tokens")).alias("sets")),
         "groups")
-    sides = meetings.join(groups.select(F.col("cell").alias("a"), F.col("sets").alias("left")), "a")
-    other = groups.select(F.col("cell").alias("b"), F.col("sets").alias("right"))
-    alone = sides.filter("a = b").select("left", F.lit(None).cast(other.schema["right"].dataType)
-                                         .alias("right"))
-    links = (sides.filter("a <> b").join(other, "b").select("left", "right").union(alone)
-             .mapInArrow(functools.partial(_links, percent=percent), "a long, b long"))
+    links = _opened(meetings, units, groups).mapInArrow(
+        functools.partial(_links, percent=percent), "a long, b long")
     components = connected_components(links)
     named = (sets.join(components, F.col("set_id") == F.col("id"), "left")
              .select(*key, F.coalesce("component", "set_id").alias("component_id")))

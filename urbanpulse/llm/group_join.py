@@ -271,15 +271,13 @@ def _opened(meetings: DataFrame, units: DataFrame, groups: DataFrame) -> DataFra
     for side in ("a", "b"):
         meetings = (meetings.join(units.select(F.col("cell").alias(side),
                                                F.col("unit").alias(f"unit_{side}")), side))
-    pairs = stored(meetings.select(F.least("unit_a", "unit_b").alias("a"),
-                                   F.greatest("unit_a", "unit_b").alias("b")).distinct(),
-                   "unit-meetings")
+    pairs = stored(meetings.filter("unit_a <> unit_b").select(
+        F.least("unit_a", "unit_b").alias("a"), F.greatest("unit_a", "unit_b").alias("b"))
+        .distinct(), "unit-meetings")
     left = groups.select(F.col("unit").alias("a"), F.col("sets").alias("left"))
     right = groups.select(F.col("unit").alias("b"), F.col("sets").alias("right"))
-    alone = pairs.filter("a = b").join(left, "a").select(
-        "left", F.lit(None).cast(right.schema["right"].dataType).alias("right"))
-    return alone.union(pairs.filter("a <> b").join(left, "a").join(right, "b")
-                       .select("left", "right"))
+    alone = left.select("left", F.lit(None).cast(right.schema["right"].dataType).alias("right"))
+    return alone.union(pairs.join(left, "a").join(right, "b").select("left", "right"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

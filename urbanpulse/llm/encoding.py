@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from urbanpulse.llm.words import SPACE, span_hashes
 
 #: Distinct pieces that a worker remembers before it starts anew; sets its memory.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
+LINE_PIECES = 100
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
@@ -56,19 +57,46 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are plain text
+        # Pieces are encoded many at a time, apart by a mark that has one id of its own.
+        self.mark = next(x for x in ("\n", "\n\0\n") if len(self._encode([x])[0]) == 1)
+        self.mark_id = self._encode([self.mark])[0][0]
         self.known: dict[int, int] = {}
         self.ids = np.zeros(1 << 20, np.int32)
         self.first = np.zeros(REMEMBERED + 1, np.int64)
 
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, ends) of pieces that neither begin (but for one blank) nor end with white space
+        and do not hold the mark."""
+        lines = [self.mark.join(pieces[i:i + LINE_PIECES]) + self.mark
+                 for i in range(0, len(pieces), LINE_PIECES)]
+        ids = np.array(list(itertools.chain.from_iterable(self._encode(lines))), np.int32)
+        marks = np.flatnonzero(ids == self.mark_id)
+        return np.delete(ids, marks), marks - np.arange(len(marks))
+
     def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        bare = [piece.removeprefix(" ") for piece in pieces]
+        plain = [bool(x) and not (x[0].isspace() or x[-1].isspace() or "\0" in x) for x in bare]
+        for wanted, encode in ((True, self._encode_pieces), (False, self._encode_apart)):
+            chosen = [i for i, x in enumerate(plain) if x is wanted]
+            if chosen:
+                self._remember([keys[i] for i in chosen], *encode([pieces[i] for i in chosen]))
+
+    def _encode_apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self._encode(pieces)
+        return (np.array(list(itertools.chain.from_iterable(found)), np.int32),
+                np.cumsum([len(x) for x in found]))
+
+    def _remember(self, keys: list[int], ids: np.ndarray, ends: np.ndarray) -> None:
         count, at = len(self.known), self.first[len(self.known)]
-        ends = at + np.cumsum([len(x) for x in found])
+        ends = at + ends
         if count + len(keys) >= len(self.first):
             self.first = np.resize(self.first, count + len(keys) + 1)
         if ends[-1] > len(self.ids):
             self.ids = np.resize(self.ids, max(2 * len(self.ids), int(ends[-1])))
-        self.ids[at:ends[-1]] = list(itertools.chain.from_iterable(found))
+        self.ids[at:ends[-1]] = ids
         self.first[count + 1:count + 1 + len(keys)] = ends
         self.known.update(zip(keys, range(count, count + len(keys))))
 

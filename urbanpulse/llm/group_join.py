@@ -29,9 +29,12 @@ PERCENT = 80
 GROUP_TOKENS = 1 << 20
 #: The table of frequent tokens has this many entries, whatever the corpus.
 FREQUENCY_BITS = 22
+#: Every set has a bitmap of 2 ** 12 bits, in which each token sets one.
+BITMAP_BITS = 12
 _CHUNK = 1 << 22
 
-_SETS = "doc_id long, n_shingles long, set_a long, set_b long, near long, prefix array<long>"
+_SETS = ("doc_id long, n_shingles long, set_a long, set_b long, near long, "
+         "prefix array<long>, bits binary")
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray,
@@ -111,10 +114,39 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int,
                 [batch.column(0).slice(row, len(count)), pa.array(count),
                  *(pa.array(x.view(np.int64)) for x in (*sums, near)),
                  pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
-                                          pa.array(prefix.view(np.int64)))],
+                                          pa.array(prefix.view(np.int64))),
+                 _bitmaps(mixed(tokens), first)],
                 names=[x.split()[0] for x in _SETS.split(", ")])
 
 
+def _bitmaps(tokens: np.ndarray, first: np.ndarray) -> pa.Array:
+    count, size = len(first) - 1, 1 << BITMAP_BITS
+    bits = np.zeros(count * size, bool)
+    row = np.repeat(np.arange(count), np.diff(first))
+    bits[row * size + (tokens >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)] = True
+    ends = np.arange(count + 1, dtype=np.int32) * (size // 8)
+    return pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(ends),
+                                                      pa.py_buffer(np.packbits(bits))])
+
+
+def _near_enough(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Drops pairs of single sets whose bitmaps show too many tokens of one missing in the other."""
+    for batch in batches:
+        single = batch.filter(batch["bits_a"].is_valid().to_numpy(False)
+                              & batch["bits_b"].is_valid().to_numpy(False))
+        rest = batch.filter(batch["bits_a"].is_null().to_numpy(False)
+                            | batch["bits_b"].is_null().to_numpy(False))
+        if len(single):
+            a, b = (np.frombuffer(b"".join(single[x].to_pylist()), np.uint64)
+                    .reshape(len(single), -1) for x in ("bits_a", "bits_b"))
+            size_a, size_b = (single[x].to_numpy() for x in ("least_a", "least_b"))
+            most = np.minimum(size_a - np.bitwise_count(a & ~b).sum(1, int),
+                              size_b - np.bitwise_count(b & ~a).sum(1, int))
+            single = single.filter(pa.array((100 + percent) * most >= percent * (size_a + size_b)))
+        for found in (single, rest):
+            yield found.select(["a", "b"])
+
+
 def row_sums_wrapping(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums modulo 2 ** 64 of the rows' values."""
     return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])[first])
@@ -226,15 +258,18 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def _qualifying(meetings: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+def _qualifying(meetings: DataFrame, cells: DataFrame, bitmaps: DataFrame,
+                percent: int) -> DataFrame:
     """Pairs (a, b) of groups that may hold similar sets, by size and by shared prefix tokens.
 
     Of two sets, the one whose prefix ends first has every common token either in both prefixes
     or behind its own prefix. So the tokens common to the prefixes (here: to the prefixes of all
-    members) plus the longer rest must reach the overlap that the similarity asks for.
+    members) plus the longer rest must reach the overlap that the similarity asks for. Groups of
+    one set are then compared by their bitmaps.
     """
     sizes = cells.groupBy("cell").agg(F.min("n_shingles").alias("least"),
-                                      F.max("n_shingles").alias("most"))
+                                      F.max("n_shingles").alias("most"),
+                                      F.count("*").alias("n"), F.min("set_id").alias("set_id"))
     pairs = meetings.groupBy("a", "b").agg(F.sum("common").alias("common"))
     for side in ("a", "b"):
         pairs = pairs.join(sizes.select(F.col("cell").alias(side), F.col("least").alias(f"least_{side}"),
@@ -242,9 +277,15 @@ def _qualifying(meetings: DataFrame, cells: DataFrame, percent: int) -> DataFram
     longest, shortest = F.greatest("least_a", "least_b"), F.least("most_a", "most_b")
     rest = F.ceil(F.greatest("most_a", "most_b") * percent / 100) - 1
     overlap = (F.col("least_a") + F.col("least_b")) * percent / (100 + percent)
-    return pairs.filter((F.col("a") == F.col("b")) | (
-        (100 * shortest >= percent * longest) & (F.col("common") + rest >= overlap - 1e-6))
-    ).select("a", "b")
+    pairs = pairs.filter((F.col("a") == F.col("b")) | (
+        (100 * shortest >= percent * longest) & (F.col("common") + rest >= overlap - 1e-6)))
+    single = (sizes.filter("n = 1").join(bitmaps, "set_id").dropDuplicates(["cell"])
+              .select("cell", "bits"))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("cell").alias(side),
+                                         F.col("bits").alias(f"bits_{side}")), side, "left")
+    return pairs.select("a", "b", "least_a", "least_b", "bits_a", "bits_b").mapInArrow(
+        functools.partial(_near_enough, percent=percent), "a long, b long")
 
 
 def _units(meetings: DataFrame, cells: DataFrame) -> DataFrame:
@@ -308,7 +349,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .select("set_id", "n_shingles", cell))
     meetings = matrix.repartition("token").sortWithinPartitions("token", "cell", "own").mapInArrow(
         _meetings, "a long, b long, common long")
-    meetings = stored(_qualifying(meetings, cells, percent), "group-meetings")
+    meetings = stored(_qualifying(
+        meetings, cells, signatures.select(F.col("doc_id").alias("set_id"), "bits"), percent),
+        "group-meetings")
     units = stored(_units(meetings, cells), "group-units")
     members = stored(cells.join(units, "cell").select("set_id", "unit"), "group-members")
     groups = stored(

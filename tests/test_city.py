@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,19 +123,32 @@ def test_upsert_columns_sets_null_and_inserts(spark):
 def test_city_marts_rerun_changes_nothing(spark, tables_dir, tmp_path):
     marts = str(tmp_path / "marts")
     first = sorted(map(tuple, P.refresh_city_marts(spark, tables_dir, marts).collect()))
-    snap = {n: sorted(map(repr, spark.read.parquet(f"{marts}/{n}").collect()))
-            for n in P.MART_KEYS}
+    names = sorted(os.listdir(marts))
+    snap = {n: sorted(map(repr, spark.read.parquet(f"{marts}/{n}").collect())) for n in names}
     second = sorted(map(tuple, P.refresh_city_marts(spark, tables_dir, marts).collect()))
-    assert first == second
-    for n in P.MART_KEYS:
+    assert first == second and {"most_reviewed_listings", "area_activity_summary"} < set(names)
+    for n in names:
         assert sorted(map(repr, spark.read.parquet(f"{marts}/{n}").collect())) == snap[n]
     assert first == sorted(map(tuple, P.rank_neighbourhoods(spark, tables_dir).collect()))
 
 
+def test_city_marts_forget_a_vanished_district(spark, tables_dir, tmp_path):
+    less = str(tmp_path / "tables")
+    for name in ("premises", "terraces", "licences", "activities", "listings"):
+        table = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+        if "id_distrito_local" in table.columns:
+            table = table.where("id_distrito_local <> 1")
+        table.write.parquet(f"{less}/{name}.parquet")
+    P.refresh_city_marts(spark, tables_dir, str(tmp_path / "old"))
+    again = P.refresh_city_marts(spark, less, str(tmp_path / "old")).collect()
+    fresh = P.refresh_city_marts(spark, less, str(tmp_path / "new")).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, fresh))
+
+
 def test_graph_edges_point_at_vertices(spark, tables_dir):
     g = P.build_city_graph(spark, tables_dir)
     ids = g.where("element = 'vertex'").select(F.col("id").alias("vid"))
     edges = g.where("element = 'edge'")
-    dangling = edges.join(ids, F.col("dst") == F.col("vid"), "left_anti")
-    assert dangling.count() == 0
+    for end in ("src", "dst"):
+        assert edges.join(ids, F.col(end) == F.col("vid"), "left_anti").count() == 0
     assert g.where("element = 'vertex'").groupBy("id").count().where("count > 1").count() == 0

@@ -1,49 +1,8 @@
-import struct
-
 import pytest
 from pyspark.sql import functions as F
 
-from urbanpulse.streaming import avro as AV
 from urbanpulse.streaming import bronze as B
 
-SCHEMA = """{"type": "record", "name": "R", "fields": [
-  {"name": "id", "type": "long"}, {"name": "zone", "type": "string"},
-  {"name": "n", "type": "int"}, {"name": "share", "type": ["null", "double"]}]}"""
-
-
-def _zigzag(v):
-    v = (v << 1) ^ (v >> 63)
-    out = bytearray()
-    while True:
-        b = v & 0x7F
-        v >>= 7
-        if v:
-            out.append(b | 0x80)
-        else:
-            out.append(b)
-            return bytes(out)
-
-
-def _record(i, zone, n, share):
-    body = _zigzag(i) + _zigzag(len(zone.encode())) + zone.encode() + _zigzag(n)
-    body += _zigzag(0) if share is None else _zigzag(1) + struct.pack("<d", share)
-    return b"\x00\x00\x00\x00\x07" + body
-
-
-def test_avro_frames_decode(spark):
-    # Made-up sensor messages for the test; the last body is cut short.
-    rows = [(b"1", _record(1, "norte", 5, 0.25), "t"),
-            (b"2", _record(-300, "río", 0, None), "t"),
-            (None, _record(7, "sur", 1, 0.5)[:-3], "t")]
-    df = spark.createDataFrame(rows, "key binary, value binary, topic string")
-    got = AV.decode_avro_messages(df, SCHEMA).orderBy("key").collect()
-    assert [r.value.asDict() if r.value else None for r in got][1:] == [
-        {"id": 1, "zone": "norte", "n": 5, "share": 0.25},
-        {"id": -300, "zone": "río", "n": 0, "share": None}]
-    assert got[0].key is None and got[0].value.id is None
-    assert got[1].topic == "t" and "_ingested_at" in got[1].asDict()
-
-
 def test_sanitize_columns(spark):
     df = spark.createDataFrame([(1, 2, 3)], ["a b", "c;(d)", "e\tf="])
     assert B.sanitize_columns(df).columns == ["a_b", "cd", "ef"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MINUTES_PER_DAY = 1440
 
 # An optional sign and digits with nothing else around them.
-_SIGNED_INT = r"^[+-]?[0-9]+$"
+_SIGNED_INT = r"^[+-]?[0-9]+\z"
 
 
 def parse_signed_int(text: Column) -> Column:
@@ -44,6 +44,12 @@ def minute_from_clock_map(clock: Column) -> Column:
     return minute_from_parts(hours, minutes)
 
 
+def minute_from_total(total: Column) -> Column:
+    """Minute of day of a total number of minutes, wrapped at midnight as often as needed;
+    NULL for NULL and for negative totals."""
+    return F.when(total >= 0, (total % MINUTES_PER_DAY).cast("int"))
+
+
 def minute_to_hhmm(minute: Column) -> Column:
     """'HH:MM', zero-padded; NULL for NULL."""
     return F.when(minute.isNotNull(),

@@ -71,14 +71,14 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2 * radius_m) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def grid_steps_deg(radius_m: float, max_abs_lat_deg: float,
-                   earth_radius_m: float = DEFAULT_EARTH_RADIUS_M) -> tuple[float, float]:
-    """Cell height and width in degrees such that every point within ``radius_m``
-    of a point lies in the same or an adjacent cell, up to ``max_abs_lat_deg``."""
-    ang = radius_m / earth_radius_m
-    if max_abs_lat_deg + math.degrees(ang) >= 89.0:
-        raise ValueError("grid search is not valid near the poles")
-    height = math.degrees(ang)
-    width = math.degrees(math.asin(min(1.0, math.sin(ang) / math.cos(
-        math.radians(max_abs_lat_deg + math.degrees(ang))))))
-    return height, width
+def cell_height_deg(radius_m: float, earth_radius_m: float = DEFAULT_EARTH_RADIUS_M) -> float:
+    """Height in degrees of latitude bands no lower than the search radius."""
+    return math.degrees(radius_m / earth_radius_m)
+
+
+def cell_width_deg(band: Column, height_deg: float) -> Column:
+    """Width in degrees of the cells of a latitude band (``floor(latitude / height_deg)``), no
+    narrower than the search radius anywhere in the band; near a pole one cell goes all round."""
+    farthest = F.greatest(F.abs(band), F.abs(band + 1)) * height_deg + height_deg
+    ratio = F.lit(math.sin(math.radians(height_deg))) / F.cos(F.radians(farthest))
+    return F.when((farthest < 89.9) & (ratio < 1), F.degrees(F.asin(ratio))).otherwise(360.0)

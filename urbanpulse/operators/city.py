@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.geo import DEFAULT_EARTH_RADIUS_M, utm_to_lonlat
+from urbanpulse.functions.numbers import parse_number
 from urbanpulse.operators.spatial import radius_join
 from urbanpulse.operators.tables import update_where
 
@@ -111,7 +112,7 @@ def update_opening_hours(premises: DataFrame, neighbourhood: int = 203,
 
 def licence_decision_date(c: Column) -> Column:
     """Decision date read as day/month/year (1-2 digit day and month, 4-digit year)."""
-    shape = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    shape = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
     iso = F.format_string("%s-%02d-%02d", F.regexp_extract(c, shape, 3),
                           F.regexp_extract(c, shape, 2).cast("int"),
                           F.regexp_extract(c, shape, 1).cast("int"))
@@ -228,7 +229,7 @@ def geolocate(activities: DataFrame, zone: int = 30) -> DataFrame:
 def price_value(c: Column) -> Column:
     """'$1,200.00' -> 1200.0; NULL when empty or not a number."""
     cleaned = F.regexp_replace(c, r"[$,]", "")
-    return F.when(F.trim(cleaned) != "", cleaned.try_cast("double"))
+    return parse_number(cleaned)
 
 
 def prepare_listings(listings: DataFrame) -> DataFrame:

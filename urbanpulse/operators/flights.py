@@ -8,11 +8,11 @@ split fields are computed once and reused by every typed column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.clock import MINUTES_PER_DAY, minute_from_hhmm, minute_to_hhmm
-from urbanpulse.operators.ordering import positions_within_groups
+from urbanpulse.functions.numbers import parse_number
 from urbanpulse.operators.routing import route
 
 FIELD_SEPARATOR = ";"
@@ -39,7 +39,7 @@ def data_lines(lines: DataFrame, has_header: bool = True) -> DataFrame:
 def _fields(value: Column, sep: str) -> Column:
     """Fields of a line once trailing empty fields are removed."""
     q = sep.replace("\\", "\\\\")
-    stripped = F.regexp_replace(value, f"(?:\\Q{q}\\E)+$", "")
+    stripped = F.regexp_replace(value, f"(?:\\Q{q}\\E)+\\z", "")
     return F.split(stripped, f"\\Q{q}\\E", -1)
 
 
@@ -100,9 +100,9 @@ def load_flights(lines: DataFrame, has_header: bool = True,
         _airport(2).alias("origin"),
         _airport(6).alias("dest"),
         minute_from_hhmm(_field(10)).alias("dep_minute"),
-        F.trim(_field(11)).try_cast("double").alias("dep_delay"),
+        parse_number(_field(11)).alias("dep_delay"),
         minute_from_hhmm(_field(12)).alias("arr_minute"),
-        F.trim(_field(13)).try_cast("double").alias("arr_delay"),
+        parse_number(_field(13)).alias("arr_delay"),
     )
     types_ok = (F.col("origin.airport_id").isNotNull() & F.col("dest.airport_id").isNotNull()
                 & F.col("dep_minute").isNotNull() & F.col("arr_minute").isNotNull()
@@ -121,7 +121,7 @@ def load_flights(lines: DataFrame, has_header: bool = True,
 def flight_date(raw: Column) -> Column:
     """First space-separated token read as month/day/year (year >= 1987); NULL otherwise."""
     token = F.substring_index(raw, " ", 1)
-    shape = r"^([0-9]+)/([0-9]+)/([0-9]+)$"
+    shape = r"^([0-9]+)/([0-9]+)/([0-9]+)\z"
     month = F.regexp_extract(token, shape, 1).try_cast("int")
     day = F.regexp_extract(token, shape, 2).try_cast("int")
     year = F.regexp_extract(token, shape, 3).try_cast("int")
@@ -179,8 +179,18 @@ def split_report(flights: DataFrame, origins=tuple(DEFAULT_ORIGINS)) -> DataFram
         adjusted_minute(F.col("dep_minute"), F.col("dep_delay")).alias("adjusted_dep_minute"),
         adjusted_minute(F.col("arr_minute"), F.col("arr_delay")).alias("adjusted_arr_minute"),
     )
-    return positions_within_groups(
-        rows, ["origin_code", "delayed"], ["adjusted_arr_minute", "file_name", "line_no"])
+    # A class has at most one count per minute of day, so the table of the flights
+    # before each minute stays small however many flights there are; only the
+    # flights of one minute are numbered together.
+    minute = ["origin_code", "delayed", "adjusted_arr_minute"]
+    earlier = (Window.partitionBy("origin_code", "delayed").orderBy("adjusted_arr_minute")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = rows.groupBy(*minute).agg(F.count(F.lit(1)).alias("n")).select(
+        *minute, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy(*minute).orderBy("file_name", "line_no")
+    numbered = rows.withColumn("within", F.row_number().over(within)).join(before, minute)
+    return numbered.select(*rows.columns, (F.col("before") + F.col("within")).cast("int")
+                           .alias("position"))
 
 
 def order_flights(flights: DataFrame, origins=tuple(DEFAULT_ORIGINS)) -> DataFrame:
@@ -192,8 +202,9 @@ def order_flights(flights: DataFrame, origins=tuple(DEFAULT_ORIGINS)) -> DataFra
 def write_split_report(report: DataFrame, out_dir: str) -> None:
     """One folder per (origin_code, delayed) holding only its rows, sorted by position.
 
-    The report is range-partitioned and sorted on (origin, delayed, order), so
-    each task writes sorted runs and only groups with flights get a folder.
+    Ranges of (origin, delayed, position) are spread over tasks, so the files of a
+    folder in name order are the sorted group, and only groups with flights get a folder.
     """
-    (report.sortWithinPartitions("origin_code", "delayed", "position")
+    (report.repartitionByRange("origin_code", "delayed", "position")
+     .sortWithinPartitions("origin_code", "delayed", "position")
      .write.mode("errorifexists").partitionBy("origin_code", "delayed").parquet(out_dir))

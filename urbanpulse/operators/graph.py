@@ -61,11 +61,16 @@ def build_city_graph(premises: DataFrame, terraces: DataFrame, licences: DataFra
         listings.select(l_district.alias("d"), l_hood.alias("n"))).distinct()
     activity_key = F.sha2(F.to_json(F.struct(*ACTIVITY_FIELDS)), 256)
     licence_key = F.concat_ws("/", F.col("id_local").cast("string"), F.col("ref_licencia"))
+    # Children may name premises that the premises table lacks; those get a bare vertex.
+    known = premises.select("id_local", "hora_apertura1", "hora_cierre2")
+    named = reduce(DataFrame.union, [x.select("id_local") for x in (terraces, licences, activities)])
+    unknown = (named.where("id_local is not null").distinct().join(known, "id_local", "left_anti"))
+    all_premises = known.unionByName(unknown, allowMissingColumns=True)
     parts = [
         _vertex(areas, "district", F.col("d"), name=F.col("d")),
         _vertex(areas, "neighbourhood", F.concat(F.col("d"), F.lit("/"), F.col("n")),
                 name=F.col("n"), district=F.col("d")),
-        _vertex(premises, "premises", F.col("id_local").cast("string"),
+        _vertex(all_premises, "premises", F.col("id_local").cast("string"),
                 opening=F.col("hora_apertura1"), closing=F.col("hora_cierre2")),
         _vertex(licences, "licence", licence_key, type=F.col("id_tipo_licencia"),
                 status=F.col("id_tipo_situacion_licencia"), decided=F.col("Fecha_Dec_Lic")),

@@ -22,8 +22,8 @@ LOG_FIELDS = ["ip", "time", "method", "page", "protocol", "status", "bytes", "re
 
 # Time text of a log line: wall time, a space, a signed UTC offset.
 DEFAULT_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
-_TIME_SHAPE = r"^(\S+) ([+-]\d{4})$"
-_DEFAULT_TIME_PARTS = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+_TIME_SHAPE = r"^(\S+) ([+-]\d{4})\z"
+_DEFAULT_TIME_PARTS = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):([0-5]\d)\z"
 
 # English month abbreviations as written in log time stamps, January first.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanpulse.session import checkpoint_root
+
 
 def _key(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,6 +37,10 @@ def positions_within_groups(df: DataFrame, group_cols: list[str], order_cols: li
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = (ranged.withColumn("__pid", F.spark_partition_id())
               .withColumn("__local", F.monotonically_increasing_id()))
+    # Range bounds come from a sample, so a second run could cut elsewhere: the
+    # counts and the numbered rows must both come from the same stored rows.
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint()
     # Rows of one group occupy a contiguous run of range partitions.
     counts = tagged.groupBy("__pid", *group_cols).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__local").alias("__first"))

@@ -1,7 +1,8 @@
 """Radius join: every (left, right) pair of points within a distance on a sphere.
 
 A bare distance predicate plans as a nested-loop join. Here both sides get
-grid-cell keys instead: a cell is at least the search radius high and wide,
+grid-cell keys instead: a cell is at least the search radius high and, in its
+latitude band, wide,
 so every partner of a left point lies in its own cell or one of the eight
 around it. Left points are expanded to those nine cells, right points keep
 their one cell, and the equi-join on the cell key is a hash or sort-merge
@@ -15,17 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanpulse.functions.geo import DEFAULT_EARTH_RADIUS_M, grid_steps_deg, haversine_m
-
-
-def _max_abs_lat(*frames_and_cols) -> float:
-    """Largest absolute latitude over the located points of the inputs (one small action)."""
-    best = 0.0
-    for df, lat in frames_and_cols:
-        row = df.agg(F.max(F.abs(F.col(lat))).alias("m")).first()
-        if row is not None and row["m"] is not None:
-            best = max(best, float(row["m"]))
-    return best
+from urbanpulse.functions.geo import (DEFAULT_EARTH_RADIUS_M, cell_height_deg, cell_width_deg,
+                                      haversine_m)
 
 
 def radius_join(left: DataFrame, right: DataFrame, radius_m: float,
@@ -38,23 +30,26 @@ def radius_join(left: DataFrame, right: DataFrame, radius_m: float,
     Column names of the two sides must not clash apart from the coordinates,
     which are taken from the left side under their names and from the right
     side as ``__r_lat`` / ``__r_lon`` (dropped from the result). Rows without
-    a location never match. Not valid across the antimeridian or near poles.
+    a location, or with an impossible one, never match. Not valid across the
+    antimeridian.
     """
-    l = left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull())
-    r = (right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull())
+    def located(lat, lon):
+        return F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+
+    l = left.where(located(left_lat, left_lon))
+    r = (right.where(located(right_lat, right_lon))
          .withColumnRenamed(right_lat, "__r_lat").withColumnRenamed(right_lon, "__r_lon"))
-    height, width = grid_steps_deg(radius_m, _max_abs_lat((l, left_lat), (r, "__r_lat")),
-                                   earth_radius_m)
+    height = cell_height_deg(radius_m, earth_radius_m)
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    l_cells = (l.withColumn("__cy0", F.floor(F.col(left_lat) / height))
-               .withColumn("__cx0", F.floor(F.col(left_lon) / width))
-               .withColumn("__off", F.explode(offsets))
-               .withColumn("__cy", F.col("__cy0") + F.col("__off.dy"))
-               .withColumn("__cx", F.col("__cx0") + F.col("__off.dx"))
-               .drop("__cy0", "__cx0", "__off"))
+    l_cells = (l.withColumn("__off", F.explode(offsets))
+               .withColumn("__cy", F.floor(F.col(left_lat) / height) + F.col("__off.dy"))
+               .withColumn("__cx", F.floor(F.col(left_lon) / cell_width_deg(F.col("__cy"), height))
+                           + F.col("__off.dx"))
+               .drop("__off"))
     r_cells = (r.withColumn("__rcy", F.floor(F.col("__r_lat") / height))
-               .withColumn("__rcx", F.floor(F.col("__r_lon") / width)))
+               .withColumn("__rcx", F.floor(F.col("__r_lon")
+                                            / cell_width_deg(F.col("__rcy"), height))))
     cond = (F.col("__cy") == F.col("__rcy")) & (F.col("__cx") == F.col("__rcx"))
     joined = l_cells.join(r_cells, cond, "inner")
     dist = haversine_m(F.col(left_lat), F.col(left_lon), F.col("__r_lat"), F.col("__r_lon"),

@@ -50,8 +50,9 @@ def upsert_columns(target: DataFrame, patch: DataFrame, keys: list[str],
     """Sets the patch's columns on rows matched by key; other columns keep their values.
 
     A NULL in the patch sets NULL. With ``insert`` unmatched patch keys become
-    new rows whose other columns are NULL.
+    new rows whose other columns are NULL. A key repeated in the patch is refused.
     """
+    check_unique_keys(patch, keys)
     set_cols = [c for c in patch.columns if c not in keys]
     p = patch.select(*[F.col(k).alias(f"__p_{k}") for k in keys],
                      *[F.col(c).alias(f"__p_{c}") for c in set_cols],

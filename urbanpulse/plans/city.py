@@ -85,6 +85,10 @@ def activities_by_premises(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.activities_by_premises(_t(spark, tables_dir, "activities"))
 
 
+def licences_by_premises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.licences_by_premises(_t(spark, tables_dir, "licences"))
+
+
 def licence_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.licence_totals(_t(spark, tables_dir, "licences"))
 
@@ -137,59 +141,30 @@ def build_city_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
                    for n in ("premises", "terraces", "licences", "activities", "listings")])
 
 
-# Natural keys of the city marts; reruns merge on them.
-MART_KEYS = {
-    "premises_complete": ["id_local"],
-    "licence_totals": ["id_tipo_licencia"],
-    "activity_mart": list(C.ACTIVITY_FIELDS),
-    "nearby_premises": ["id"],
-    "premises_by_area": ["district", "neighbourhood"],
-    "listings_by_area": ["district", "neighbourhood"],
-    "area_summary": ["district", "neighbourhood"],
-    "listing_stats": ["district", "neighbourhood"],
-}
-
-
-def write_mart(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> None:
-    """Writes a mart, merging by natural key into what is already stored there.
-
-    The merge result is checkpointed (in the session's checkpoint folder) before
-    it replaces the stored files, so the write never reads what it overwrites.
-    """
-    from urbanpulse.session import checkpoint_root
-    from urbanpulse.sources.fs import exists
-    if not exists(spark, path):
-        df.write.mode("errorifexists").parquet(path)
-        return
-    checkpoint_root(spark)
-    merged = TB.upsert_rows(spark.read.parquet(path), df, keys).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-
-
 def refresh_city_marts(spark: SparkSession, tables_dir: str, marts_dir: str,
                        as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
-    """The whole city job: every mart written (merged by key) under ``marts_dir``, and
-    the neighbourhood ranking computed from the stored area summary."""
+    """The whole city job: every mart rebuilt under ``marts_dir``, replacing what was stored
+    there, and the neighbourhood ranking computed from the stored area summary. Marts that
+    build on others read those back instead of computing them again."""
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{marts_dir.rstrip('/')}/{name}"
+        TB.refresh_table(df, path)
+        return spark.read.schema(df.schema).parquet(path)
+
     premises = _t(spark, tables_dir, "premises")
-    complete = premises_complete(spark, tables_dir)
+    licences = _t(spark, tables_dir, "licences")
     prepared = prepared_listings(spark, tables_dir)
-    recent = C.flag_recent_licence(premises, _t(spark, tables_dir, "licences"), as_of)
-    by_area = C.premises_by_area(complete, recent)
-    l_area = C.listings_by_area(prepared)
-    marts = {
-        "premises_complete": complete,
-        "licence_totals": C.licence_totals(_t(spark, tables_dir, "licences")),
-        "activity_mart": C.activity_mart(_t(spark, tables_dir, "activities")),
-        "nearby_premises": nearby_premises(spark, tables_dir),
-        "premises_by_area": by_area,
-        "listings_by_area": l_area,
-        "area_summary": C.area_summary(by_area, l_area),
-        "listing_stats": C.listing_stats(prepared),
-    }
-    for name, df in marts.items():
-        write_mart(spark, df, f"{marts_dir.rstrip('/')}/{name}", MART_KEYS[name])
-    stored = spark.read.parquet(f"{marts_dir.rstrip('/')}/area_summary")
-    return C.rank_neighbourhoods(stored)
+    complete = write("premises_complete", premises_complete(spark, tables_dir))
+    recent = C.flag_recent_licence(premises, licences, as_of)
+    by_area = write("premises_by_area", C.premises_by_area(complete, recent))
+    listed = write("listings_by_area", C.listings_by_area(prepared))
+    write("licence_totals", C.licence_totals(licences))
+    write("activity_mart", C.activity_mart(_t(spark, tables_dir, "activities")))
+    write("area_activity_summary", area_activity_summary(spark, tables_dir))
+    write("nearby_premises", nearby_premises(spark, tables_dir))
+    write("most_reviewed_listings", most_reviewed_listings(spark, tables_dir))
+    write("listing_stats", C.listing_stats(prepared))
+    return C.rank_neighbourhoods(write("area_summary", C.area_summary(by_area, listed)))
 
 
 def city_marts_refresh(spark: SparkSession, tables_dir: str,

@@ -17,7 +17,7 @@ def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that do not fit the log format, with the reason."""
     _, rejects = L.parse_access_log(read_table(spark, tables_dir, "access_log"))
-    return rejects
+    return rejects.select("file_name", "line_no", "value", "reason")
 
 
 def flag_bot_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,115 +1,15 @@
 """Framed Avro message values: registry frame stripped, body decoded with a given schema.
 
-Spark's own ``from_avro`` is used when the spark-avro module is on the
-classpath. Without it, bodies are decoded by a small vectorised helper that
-covers flat records of primitive fields and nullable unions (the shape of
-sensor and status messages), run as an Arrow-batched pandas UDF. A body that
-does not decode gives a NULL record rather than failing the stream.
+Decoding needs the spark-avro module on the classpath.
 """
 
 from __future__ import annotations
 
-import json
-import struct
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from urbanpulse.streaming.bronze import strip_frame
 
-# Avro primitive types and their Spark types.
-AVRO_PRIMITIVES = {
-    "null": T.NullType(), "boolean": T.BooleanType(), "int": T.IntegerType(),
-    "long": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(),
-    "bytes": T.BinaryType(), "string": T.StringType(),
-}
-
-
-def _branch(t):
-    """(avro type name, nullable) of a field type: a primitive or a union with null."""
-    if isinstance(t, list):
-        others = [x for x in t if x != "null"]
-        if len(others) != 1 or not isinstance(others[0], str):
-            raise ValueError(f"unsupported union {t}")
-        return others[0], True
-    if isinstance(t, dict):
-        return t["type"], False
-    return t, False
-
-
-def spark_type(schema_json: str) -> T.StructType:
-    """The Spark struct of a flat Avro record schema."""
-    schema = json.loads(schema_json)
-    fields = []
-    for f in schema["fields"]:
-        name, nullable = _branch(f["type"])
-        fields.append(T.StructField(f["name"], AVRO_PRIMITIVES[name], True))
-    return T.StructType(fields)
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = result = 0
-    while True:
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def _read_value(kind: str, buf: bytes, pos: int):
-    if kind == "null":
-        return None, pos
-    if kind in ("int", "long"):
-        return _read_long(buf, pos)
-    if kind == "boolean":
-        return buf[pos] != 0, pos + 1
-    if kind == "float":
-        return struct.unpack_from("<f", buf, pos)[0], pos + 4
-    if kind == "double":
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    n, pos = _read_long(buf, pos)
-    raw = bytes(buf[pos:pos + n])
-    if len(raw) != n:
-        raise ValueError("truncated")
-    return (raw.decode("utf-8") if kind == "string" else raw), pos + n
-
-
-def _decoder(schema_json: str):
-    schema = json.loads(schema_json)
-    plan = []
-    for f in schema["fields"]:
-        t = f["type"]
-        branches = t if isinstance(t, list) else [_branch(t)[0]]
-        plan.append((f["name"], branches, isinstance(t, list)))
-
-    def decode_one(body):
-        if body is None:
-            return None
-        try:
-            pos, out = 0, {}
-            for name, branches, is_union in plan:
-                kind = branches[0]
-                if is_union:
-                    idx, pos = _read_long(body, pos)
-                    kind = branches[idx]
-                out[name], pos = _read_value(kind, body, pos)
-            return out
-        except (IndexError, ValueError, struct.error, UnicodeDecodeError):
-            return None
-
-    names = [p[0] for p in plan]
-
-    def decode(bodies: pd.Series) -> pd.DataFrame:
-        rows = [decode_one(b) for b in bodies]
-        return pd.DataFrame({n: [r[n] if r else None for r in rows] for n in names})
-
-    return decode
-
 
 def spark_avro_available(spark: SparkSession) -> bool:
     try:
@@ -120,21 +20,14 @@ def spark_avro_available(spark: SparkSession) -> bool:
         return False
 
 
-def decode_avro(spark: SparkSession, body: Column, schema_json: str) -> Column:
-    """Column: the record decoded from an Avro body (no frame)."""
-    if spark_avro_available(spark):
-        from pyspark.sql.avro.functions import from_avro
-        return from_avro(body, schema_json, {"mode": "PERMISSIVE"})
-    udf = F.pandas_udf(_decoder(schema_json), spark_type(schema_json))
-    return udf(body)
-
-
 def decode_avro_messages(df: DataFrame, schema_json: str, key: str = "key",
                          value: str = "value", frame_bytes: int = 5) -> DataFrame:
     """Bus rows with ``value`` decoded after its frame, ``key`` as text, the other
     columns kept and ``_ingested_at`` added."""
-    spark = df.sparkSession
-    record = decode_avro(spark, strip_frame(F.col(value), frame_bytes), schema_json)
+    from pyspark.sql.avro.functions import from_avro
+
+    record = from_avro(strip_frame(F.col(value), frame_bytes), schema_json,
+                       {"mode": "PERMISSIVE"})
     others = [c for c in df.columns if c not in (key, value)]
     return df.select(F.col(key).cast("string").alias("key"), record.alias("value"), *others,
                      F.current_timestamp().alias("_ingested_at"))

@@ -50,11 +50,18 @@ def _fullest(sizes: list[int], counts: list[int], room: int) -> dict[int, int]:
     return chosen
 
 
+def best_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """The shortest of some plans: coarse and fine rounding, and best fit for all pieces."""
+    plans = [packing_plan(counts, capacity, groups, small)
+             for groups, small in ((96, 1 / 8), (384, 1 / 8), (96, 1.0))]
+    return min(plans, key=lambda x: x[1])[0]
+
+
 def packing_plan(counts: dict[int, int], capacity: int, groups: int = 96,
-                 small: float = 1 / 8) -> np.ndarray:
+                 small: float = 1 / 8) -> tuple[np.ndarray, int]:
     """Places for ``counts[length]`` pieces of each length.
 
-    Returns rows (length, first, stack, sequence, offset): the pieces of ``length`` numbered from
+    Returns the number of sequences, after rows (length, first, stack, sequence, offset): the pieces of ``length`` numbered from
     ``first`` on (up to the next row's) fill consecutive sequences, ``stack`` in each, from
     ``offset`` on. ``groups`` is the number of rounded sizes, ``small`` the share of a sequence up
     to which pieces are not rounded.
@@ -125,7 +132,7 @@ def packing_plan(counts: dict[int, int], capacity: int, groups: int = 96,
             left -= full * stack
             if full < number:
                 gaps[room].appendleft((first + full, number - full))
-    return np.array(plan, np.int64).reshape(-1, 5)
+    return np.array(plan, np.int64).reshape(-1, 5), sequences
 
 
 def _take(group: deque, number: int) -> deque:
@@ -197,7 +204,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
         _pieces, tokenizer=tokenizer, end_id=end_id, capacity=capacity), _PIECES), "pieces")
     by_file = pieces.groupBy("length", "file").agg(F.count("*").alias("n"))
     counts = {r.length: r.n for r in by_file.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = packing_plan(counts, capacity)
+    plan = best_plan(counts, capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     earlier = Window.partitionBy("length").orderBy("file").rowsBetween(
         Window.unboundedPreceding, -1)

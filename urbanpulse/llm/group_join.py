@@ -159,6 +159,8 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     def pairs(rows):
         token, cell, own = rows
+        if not len(token):
+            return
         same = np.append(token[1:] == token[:-1], False)
         shared = same | np.append(False, same[:-1])
         token, cell, own = (x[shared] for x in rows)

@@ -356,8 +356,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "group-meetings")
     units = stored(_units(meetings, cells), "group-units")
     members = stored(cells.join(units, "cell").select("set_id", "unit"), "group-members")
+    # By themselves the ids may be small enough to broadcast; then few texts are shuffled.
+    ids = stored(members.select("set_id"), "group-member-ids")
     groups = stored(
-        members.join(rows.withColumnRenamed("doc_id", "set_id"), "set_id")
+        rows.withColumnRenamed("doc_id", "set_id").join(ids, "set_id", "left_semi")
+        .join(members, "set_id")
         .dropDuplicates(["set_id"]).select("unit", "set_id", "text")
         .mapInArrow(functools.partial(_token_sets, size=shingle),
                     "unit long, set_id long, tokens binary")

@@ -29,8 +29,8 @@ PERCENT = 80
 GROUP_TOKENS = 1 << 20
 #: The table of frequent tokens has this many entries, whatever the corpus.
 FREQUENCY_BITS = 22
-#: Every set has a bitmap of 2 ** 12 bits, in which each token sets one.
-BITMAP_BITS = 12
+#: Every set has a bitmap, in which each token sets a bit, with at least so many bits a token.
+BITS_PER_TOKEN = 4
 _CHUNK = 1 << 22
 
 _SETS = ("doc_id long, n_shingles long, set_a long, set_b long, near long, "
@@ -120,13 +120,26 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int,
 
 
 def _bitmaps(tokens: np.ndarray, first: np.ndarray) -> pa.Array:
-    count, size = len(first) - 1, 1 << BITMAP_BITS
-    bits = np.zeros(count * size, bool)
-    row = np.repeat(np.arange(count), np.diff(first))
-    bits[row * size + (tokens >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)] = True
-    ends = np.arange(count + 1, dtype=np.int32) * (size // 8)
-    return pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(ends),
-                                                      pa.py_buffer(np.packbits(bits))])
+    """A bitmap per row; sizes are powers of two, so that a larger one can be folded."""
+    maps = []
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        size = 1 << max(9, (BITS_PER_TOKEN * (b - a)).bit_length())
+        bits = np.zeros(size, bool)
+        bits[(tokens[a:b] & np.uint64(size - 1)).astype(np.int64)] = True
+        maps.append(np.packbits(bits).tobytes())
+    return pa.array(maps, pa.binary())
+
+
+def most_common(a: bytes, b: bytes, size_a: int, size_b: int) -> int:
+    """How many tokens two sets can share at most, by their bitmaps and sizes."""
+    maps = [np.frombuffer(x, np.uint64) for x in (a, b)]
+    while len(maps[0]) != len(maps[1]):
+        large = int(len(maps[1]) > len(maps[0]))
+        half = len(maps[large]) // 2
+        maps[large] = maps[large][:half] | maps[large][half:]
+    only_a, only_b = maps[0] & ~maps[1], maps[1] & ~maps[0]
+    return min(size_a - int(np.bitwise_count(only_a).sum()),
+               size_b - int(np.bitwise_count(only_b).sum()))
 
 
 def _near_enough(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -137,11 +150,10 @@ def _near_enough(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         rest = batch.filter(batch["bits_a"].is_null().to_numpy(False)
                             | batch["bits_b"].is_null().to_numpy(False))
         if len(single):
-            a, b = (np.frombuffer(b"".join(single[x].to_pylist()), np.uint64)
-                    .reshape(len(single), -1) for x in ("bits_a", "bits_b"))
             size_a, size_b = (single[x].to_numpy() for x in ("least_a", "least_b"))
-            most = np.minimum(size_a - np.bitwise_count(a & ~b).sum(1, int),
-                              size_b - np.bitwise_count(b & ~a).sum(1, int))
+            most = np.array([most_common(*x) for x in zip(
+                single["bits_a"].to_pylist(), single["bits_b"].to_pylist(), size_a.tolist(),
+                size_b.tolist())])
             single = single.filter(pa.array((100 + percent) * most >= percent * (size_a + size_b)))
         for found in (single, rest):
             yield found.select(["a", "b"])

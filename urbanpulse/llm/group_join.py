@@ -1,16 +1,21 @@
-"""Near-duplicate documents by the Jaccard similarity of their word shingles, exactly.
-
-Documents with equal shingle sets count as one. Similar sets are partitioned into groups. A
-table of (token, group) tells which groups hold a token in their union; two groups can have
-similar members only if they share one of the rarest tokens of a member, since sets that differ
-little cannot differ in all of those. Such groups are brought together. There a set's overlap
-with the other group's token union bounds its similarity to every member, and only if the bound
-allows it is the group opened and the set compared with each member.
+"""Near-duplicate documents by the Jaccard similarity of their word shingles.
+
+Documents with equal shingle sets count as one. Similar sets are partitioned into groups, and a
+table of (token, group) tells which groups hold a token in their union. Two groups can have
+similar members only if they share enough of their members' rarest tokens; of those that do, the
+tokens that one group has in every member and the other in none bound the similarity of any two
+members. Only groups that pass are opened, and their members compared by all their tokens.
+
+Up to that last comparison, which is exact, a large set is represented by those of its tokens
+whose hash ends in a number of zero bits: 128 to 256 tokens, chosen alike in all sets of about
+one size. The similarity asked of such samples is so low that two similar sets miss it with a
+probability under 2 ** -40, which is of the order of two tokens having equal hashes.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,12 +34,14 @@ PERCENT = 80
 GROUP_TOKENS = 1 << 20
 #: The table of frequent tokens has this many entries, whatever the corpus.
 FREQUENCY_BITS = 22
-#: Every set has a bitmap, in which each token sets a bit, with at least so many bits a token.
-BITS_PER_TOKEN = 4
+#: The least number of tokens, on average, that a sample of a large set has.
+SAMPLE = 128
 _CHUNK = 1 << 22
 
-_SETS = ("doc_id long, n_shingles long, set_a long, set_b long, near long, "
-         "prefix array<long>, bits binary")
+#: A bitmap of 1,024 bits, in which each sampled token sets one.
+_BITMAP = [f"bits_{i}" for i in range(16)]
+_SETS = ("doc_id long, n_shingles long, set_a long, set_b long, near long, level int, "
+         "home boolean, size long, prefix array<long>, " + ", ".join(f"{x} long" for x in _BITMAP))
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray,
@@ -93,70 +100,81 @@ def frequency_classes(texts: DataFrame, size: int) -> np.ndarray:
     return classes
 
 
+def sample_percent(percent: int) -> int:
+    """The similarity to ask of two samples, in percent: sets of ``percent`` % similarity miss it
+    with a probability under 2 ** -40, by Chernoff's bound for the tokens that samples share."""
+    p = percent / 100
+    for least in range(percent - 1, 0, -1):
+        q = least / 100
+        if SAMPLE * (q * math.log(q / p) + (1 - q) * math.log((1 - q) / (1 - p))) >= 40 * math.log(2):
+            return least
+    return 0
+
+
+def _levels(count: np.ndarray) -> np.ndarray:
+    """How many zero bits select a sample of a set with so many tokens; 0 takes all of them."""
+    return np.maximum(np.frexp(count / SAMPLE)[1] - 1, 0)
+
+
+def _least_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One value per row, equal for most pairs of similar rows: two least hashes combined."""
+    near = np.zeros(len(first) - 1, np.uint64)
+    some = np.diff(first) > 0
+    if some.any():
+        for values in (hashes, mixed(hashes + np.uint64(1))):
+            near[some] = mixed(near[some] + np.minimum.reduceat(values, first[:-1][some]))
+    return near
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int,
                 classes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each text and level at which it is compared; the first has ``home`` set."""
     for batch in batches:
         for row, data, bounds in text_slices(batch.column(1)):
             tokens, first = _shingles(data, bounds, size)
             rank = classes[tokens >> np.uint64(64 - FREQUENCY_BITS)].astype(np.uint64)
             tokens, first = _distinct(rank << np.uint64(60) | mixed(tokens) >> np.uint64(4), first)
-            count = np.diff(first)
-            some = first[:-1][count > 0]
-            near = np.zeros(len(count), np.uint64)
-            if len(some):
-                near[count > 0] = np.minimum.reduceat(mixed(tokens), some)
-            length = np.where(count > 0, count - -(-percent * count // 100) + 1, 0)
-            ends = np.cumsum(length)
-            prefix = tokens[np.arange(int(length.sum())) + np.repeat(first[:-1] - ends + length,
-                                                                     length)]
-            sums = [row_sums_wrapping(x, first) for x in (tokens, mixed(tokens))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(count)), pa.array(count),
-                 *(pa.array(x.view(np.int64)) for x in (*sums, near)),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
-                                          pa.array(prefix.view(np.int64))),
-                 _bitmaps(mixed(tokens), first)],
-                names=[x.split()[0] for x in _SETS.split(", ")])
-
-
-def _bitmaps(tokens: np.ndarray, first: np.ndarray) -> pa.Array:
-    """A bitmap per row; sizes are powers of two, so that a larger one can be folded."""
-    maps = []
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        size = 1 << max(9, (BITS_PER_TOKEN * (b - a)).bit_length())
-        bits = np.zeros(size, bool)
-        bits[(tokens[a:b] & np.uint64(size - 1)).astype(np.int64)] = True
-        maps.append(np.packbits(bits).tobytes())
-    return pa.array(maps, pa.binary())
-
-
-def most_common(a: bytes, b: bytes, size_a: int, size_b: int) -> int:
-    """How many tokens two sets can share at most, by their bitmaps and sizes."""
-    maps = [np.frombuffer(x, np.uint64) for x in (a, b)]
-    while len(maps[0]) != len(maps[1]):
-        large = int(len(maps[1]) > len(maps[0]))
-        half = len(maps[large]) // 2
-        maps[large] = maps[large][:half] | maps[large][half:]
-    only_a, only_b = maps[0] & ~maps[1], maps[1] & ~maps[0]
-    return min(size_a - int(np.bitwise_count(only_a).sum()),
-               size_b - int(np.bitwise_count(only_b).sum()))
-
-
-def _near_enough(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Drops pairs of single sets whose bitmaps show too many tokens of one missing in the other."""
-    for batch in batches:
-        single = batch.filter(batch["bits_a"].is_valid().to_numpy(False)
-                              & batch["bits_b"].is_valid().to_numpy(False))
-        rest = batch.filter(batch["bits_a"].is_null().to_numpy(False)
-                            | batch["bits_b"].is_null().to_numpy(False))
-        if len(single):
-            size_a, size_b = (single[x].to_numpy() for x in ("least_a", "least_b"))
-            most = np.array([most_common(*x) for x in zip(
-                single["bits_a"].to_pylist(), single["bits_b"].to_pylist(), size_a.tolist(),
-                size_b.tolist())])
-            single = single.filter(pa.array((100 + percent) * most >= percent * (size_a + size_b)))
-        for found in (single, rest):
-            yield found.select(["a", "b"])
+            hashes, count = mixed(tokens), np.diff(first)
+            sums = [row_sums_wrapping(x, first).view(np.int64) for x in (tokens, hashes)]
+            near, ids = _least_hashes(hashes, first).view(np.int64), batch.column(0).slice(row, len(count))
+            home = _levels(count)
+            # A set that is similar to one of the next level is compared there, too.
+            upper = np.flatnonzero(_levels(100 * count // percent + 1) > home)
+            for own, at, level in ((True, np.arange(len(count)), home),
+                                   (False, upper, home[upper] + 1)):
+                if not len(at):
+                    continue
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(at)), *(pa.array(x[at]) for x in (count, *sums, near)),
+                     pa.array(level.astype(np.int32)), pa.array(np.full(len(at), own)),
+                     *_samples(tokens, hashes, first, at, level, percent)],
+                    names=[x.split()[0] for x in _SETS.split(", ")])
+
+
+def _samples(tokens: np.ndarray, hashes: np.ndarray, first: np.ndarray, at: np.ndarray,
+             level: np.ndarray, percent: int) -> list[pa.Array]:
+    """Sizes, rarest tokens and bitmaps of the samples of rows ``at``."""
+    zeros = np.full(len(first) - 1, np.uint64(2 ** 64 - 1))
+    zeros[at] = (np.uint64(1) << level.astype(np.uint64)) - np.uint64(1)
+    chosen = np.zeros(len(first) - 1, bool)
+    chosen[at] = True
+    count = np.diff(first)
+    keep = np.repeat(chosen, count) & (hashes & np.repeat(zeros, count) == 0)
+    size = row_sums(keep, first)[at]
+    tokens, hashes = tokens[keep], hashes[keep]
+    ends = np.cumsum(size)
+    asked = np.where(level > 0, sample_percent(percent), percent)
+    length = np.where(size > 0, np.minimum(size - -(-asked * size // 100) + 1, size), 0)
+    prefix_ends = np.cumsum(length)
+    prefix = tokens[np.arange(int(length.sum())) + np.repeat(ends - size - prefix_ends + length,
+                                                             length)]
+    prefix = prefix + np.repeat(level, length).astype(np.uint64)  # levels do not meet
+    bits = np.zeros((len(at), 64 * len(_BITMAP)), bool)
+    bits[np.repeat(np.arange(len(at)), size), (hashes >> np.uint64(54)).astype(np.int64)] = True
+    bits = np.packbits(bits, axis=1).view(np.int64)
+    return [pa.array(size), pa.ListArray.from_arrays(pa.array(np.append(0, prefix_ends), pa.int32()),
+                                                     pa.array(prefix.view(np.int64))),
+            *(pa.array(np.ascontiguousarray(x)) for x in bits.T)]
 
 
 def row_sums_wrapping(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -165,52 +183,39 @@ def row_sums_wrapping(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of groups that share tokens, and how many, from rows (token, cell, set) in order.
-
-    A group that holds a token in two different sets meets itself.
-    """
-    def pairs(rows):
-        token, cell, own = rows
-        if not len(token):
-            return
-        same = np.append(token[1:] == token[:-1], False)
-        shared = same | np.append(False, same[:-1])
-        token, cell, own = (x[shared] for x in rows)
-        new = np.append(True, (token[1:] != token[:-1]) | (cell[1:] != cell[:-1])
-                        | (own[1:] != own[:-1]))[:len(token)]
-        token, cell = token[new], cell[new]
+    """Pairs of groups that share tokens, and how many, from rows (token, part) in order."""
+    def pairs(token, part):
+        new = np.append(True, (token[1:] != token[:-1]) | (part[1:] != part[:-1]))[:len(token)]
+        token, part = token[new], part[new]
         starts = np.flatnonzero(np.append(True, token[1:] != token[:-1])[:len(token)])
         ends = np.append(starts[1:], len(token))
         found, held = [], 0
-        for a, b in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
-            cells, times = np.unique(cell[a:b], return_counts=True)
-            found.append(np.stack([cells[times > 1]] * 2))
-            for i in range(len(cells) - 1):
-                found.append(np.stack([np.full(len(cells) - i - 1, cells[i]), cells[i + 1:]]))
-                held += len(cells) - i - 1
+        for a, b in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
+            for i in range(a, b - 1):
+                found.append(np.stack([np.full(b - i - 1, part[i]), part[i + 1:b]]))
+                held += b - i - 1
                 if held > 1 << 20:
-                    yield found
+                    yield batch_of(found)
                     found, held = [], 0
         if found:
-            yield found
+            yield batch_of(found)
 
     def batch_of(found):
-        (a, b), times = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(times)],
-                                          names=["a", "b", "common"])
-
-    rest = None
+        a, b = np.concatenate(found, axis=1)
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        starts = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(a[starts]), pa.array(b[starts]), pa.array(np.diff(np.append(starts, len(a))))],
+            names=["a", "b", "common"])
+
+    rest = [np.zeros(0, np.int64)] * 2
     for batch in batches:
-        rows = [column.to_numpy() for column in batch.columns]
-        if rest is not None:
-            rows = [np.concatenate(x) for x in zip(rest, rows)]
+        rows = [np.concatenate([x, y.to_numpy()]) for x, y in zip(rest, batch.columns)]
         last = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
         rest = [x[last:] for x in rows]
-        for found in pairs([x[:last] for x in rows]):
-            yield batch_of(found)
-    if rest is not None:
-        for found in pairs(rest):
-            yield batch_of(found)
+        yield from pairs(*(x[:last] for x in rows))
+    yield from pairs(*rest)
 
 
 def _token_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -272,34 +277,46 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def _qualifying(meetings: DataFrame, cells: DataFrame, bitmaps: DataFrame,
-                percent: int) -> DataFrame:
-    """Pairs (a, b) of groups that may hold similar sets, by size and by shared prefix tokens.
+def _qualifying(matrix: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of groups that may hold similar sets.
 
     Of two sets, the one whose prefix ends first has every common token either in both prefixes
     or behind its own prefix. So the tokens common to the prefixes (here: to the prefixes of all
-    members) plus the longer rest must reach the overlap that the similarity asks for. Groups of
-    one set are then compared by their bitmaps.
+    members) plus the longer rest must reach the overlap that the similarity asks for. Then the
+    bitmaps tell how many tokens any two members differ in at least.
     """
-    sizes = cells.groupBy("cell").agg(F.min("n_shingles").alias("least"),
-                                      F.max("n_shingles").alias("most"),
-                                      F.count("*").alias("n"), F.min("set_id").alias("set_id"))
-    pairs = meetings.groupBy("a", "b").agg(F.sum("common").alias("common"))
-    for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("cell").alias(side), F.col("least").alias(f"least_{side}"),
-                                        F.col("most").alias(f"most_{side}")), side)
-    longest, shortest = F.greatest("least_a", "least_b"), F.least("most_a", "most_b")
-    rest = F.ceil(F.greatest("most_a", "most_b") * percent / 100) - 1
-    overlap = (F.col("least_a") + F.col("least_b")) * percent / (100 + percent)
-    pairs = pairs.filter((F.col("a") == F.col("b")) | (
-        (100 * shortest >= percent * longest) & (F.col("common") + rest >= overlap - 1e-6)))
-    single = (sizes.filter("n = 1").join(bitmaps, "set_id").dropDuplicates(["cell"])
-              .select("cell", "bits"))
-    for side in ("a", "b"):
-        pairs = pairs.join(single.select(F.col("cell").alias(side),
-                                         F.col("bits").alias(f"bits_{side}")), side, "left")
-    return pairs.select("a", "b", "least_a", "least_b", "bits_a", "bits_b").mapInArrow(
-        functools.partial(_near_enough, percent=percent), "a long, b long")
+    bounds = stored(samples.groupBy("part").agg(
+        F.min("cell").alias("cell"), F.min("level").alias("level"),
+        F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"),
+        F.min("size").alias("least"), F.max("size").alias("most"),
+        *(F.bit_or(x).alias(f"any_{x}") for x in _BITMAP),
+        *(F.bit_and(x).alias(f"all_{x}") for x in _BITMAP)), "group-bounds")
+
+    def side(name, columns):
+        return bounds.select(*(F.col(x).alias(name if x == "part" else f"{x}_{name}")
+                               for x in ("part", *columns)))
+
+    pairs = (matrix.repartition("token").sortWithinPartitions("token", "part")
+             .mapInArrow(_meetings, "a long, b long, common long")
+             .groupBy("a", "b").agg(F.sum("common").alias("common")))
+    for name in ("a", "b"):
+        pairs = pairs.join(side(name, ("level", "low", "high", "least", "most")), name)
+    asked = F.when(F.col("level_a") > 0, sample_percent(percent)).otherwise(percent)
+    rest = F.ceil(F.greatest("most_a", "most_b") * asked / 100) - 1
+    overlap = (F.col("least_a") + F.col("least_b")) * asked / (100 + asked)
+    pairs = stored(pairs.filter(
+        (100 * F.least("high_a", "high_b") >= percent * F.greatest("low_a", "low_b"))
+        & (F.col("common") + rest >= overlap - 1e-6))
+        .select("a", "b", asked.alias("asked"), (F.col("most_a") + F.col("most_b")).alias("both")),
+        "group-pairs")
+
+    for name in ("a", "b"):
+        pairs = pairs.join(side(name, ("cell", *(f"{x}_{y}" for x in ("any", "all")
+                                                 for y in _BITMAP))), name)
+    differing = sum(F.bit_count(F.col(f"all_{x}_{p}").bitwiseAND(F.bitwise_not(f"any_{x}_{q}")))
+                    for x in _BITMAP for p, q in ("ab", "ba"))
+    return (pairs.filter((100 + F.col("asked")) * differing <= (100 - F.col("asked")) * F.col("both"))
+            .select(F.col("cell_a").alias("a"), F.col("cell_b").alias("b")).filter("a <> b").distinct())
 
 
 def _units(meetings: DataFrame, cells: DataFrame) -> DataFrame:
@@ -343,29 +360,33 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Words are separated by ASCII white space, A to Z count as lower case; a text with fewer words
     than a shingle is one shingle. Null texts and texts without words are linked with nothing.
     Repeated rows share a component. A row with a null id is linked with nothing but equal texts.
-    An empty table gives no rows. Other columns are ignored.
+    An empty table gives no rows. Other columns are ignored. ``percent`` is 50 to 99.
     """
+    if not 50 <= percent < 100:
+        raise ValueError("percent must be from 50 to 99")
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).alias("text"))
     classes = frequency_classes(rows.select("text"), shingle)
     signatures = stored(rows.mapInArrow(functools.partial(
         _signatures, size=shingle, percent=percent, classes=classes), _SETS), "shingle-signatures")
+    own = signatures.filter("home")
     key = ["set_a", "set_b", "n_shingles"]
-    sets = signatures.filter("n_shingles > 0").groupBy("near", *key).agg(
-        F.min("doc_id").alias("set_id"))
+    sets = own.filter("n_shingles > 0").groupBy("near", *key).agg(F.min("doc_id").alias("set_id"))
     large = (sets.groupBy("near").agg(F.ceil(F.sum("n_shingles") / GROUP_TOKENS).alias("parts"))
              .filter("parts > 1"))
-    cell = F.xxhash64("near", F.pmod("set_a", F.coalesce("parts", F.lit(1)))).alias("cell")
-
-    matrix = (signatures.select("near", "set_a", "prefix").join(large, "near", "left")
-              .select(F.explode("prefix").alias("token"), cell, F.col("set_a").alias("own")))
-    cells = (sets.filter("set_id is not null").join(large, "near", "left")
-             .select("set_id", "n_shingles", cell))
-    meetings = matrix.repartition("token").sortWithinPartitions("token", "cell", "own").mapInArrow(
-        _meetings, "a long, b long, common long")
-    meetings = stored(_qualifying(
-        meetings, cells, signatures.select(F.col("doc_id").alias("set_id"), "bits"), percent),
-        "group-meetings")
+    cells = stored(sets.filter("set_id is not null").join(large, "near", "left").select(
+        "set_id", "n_shingles",
+        F.xxhash64("near", F.pmod("set_a", F.coalesce("parts", F.lit(1)))).alias("cell")),
+        "group-cells")
+
+    # Of equal sets only one takes part.
+    samples = (signatures.withColumnRenamed("doc_id", "set_id")
+               .join(cells.select("set_id", "cell"), "set_id")
+               .withColumn("part", F.xxhash64("cell", "level")))
+    matrix = samples.select(F.explode("prefix").alias("token"), "part")
+    several = cells.groupBy("cell").agg(F.count("*").alias("n")).filter("n > 1")
+    meetings = stored(_qualifying(matrix, samples, percent).union(several.select("cell", "cell")),
+                      "group-meetings")
     units = stored(_units(meetings, cells), "group-units")
     members = stored(cells.join(units, "cell").select("set_id", "unit"), "group-members")
     # By themselves the ids may be small enough to broadcast; then few texts are shuffled.

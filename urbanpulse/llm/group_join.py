@@ -36,11 +36,13 @@ GROUP_TOKENS = 1 << 20
 FREQUENCY_BITS = 22
 #: The least number of tokens, on average, that a sample of a large set has.
 SAMPLE = 128
+#: A set has so many keys, each of so many least hashes; it joins the group of one of them.
+KEYS, KEY_HASHES = 8, 4
 _CHUNK = 1 << 22
 
 #: A bitmap of 1,024 bits, in which each sampled token sets one.
 _BITMAP = [f"bits_{i}" for i in range(16)]
-_SETS = ("doc_id long, n_shingles long, set_a long, set_b long, near long, level int, "
+_SETS = ("doc_id long, n_shingles long, set_a long, set_b long, near array<long>, level int, "
          "home boolean, size long, prefix array<long>, " + ", ".join(f"{x} long" for x in _BITMAP))
 
 
@@ -116,14 +118,23 @@ def _levels(count: np.ndarray) -> np.ndarray:
     return np.maximum(np.frexp(count / SAMPLE)[1] - 1, 0)
 
 
-def _least_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One value per row, equal for most pairs of similar rows: two least hashes combined."""
-    near = np.zeros(len(first) - 1, np.uint64)
-    some = np.diff(first) > 0
-    if some.any():
-        for values in (hashes, mixed(hashes + np.uint64(1))):
-            near[some] = mixed(near[some] + np.minimum.reduceat(values, first[:-1][some]))
-    return near
+def _group_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Keys of each row, of which similar rows share most and others hardly any.
+
+    Hashes are dealt into bins, and a key combines the least hashes of some bins. An empty bin
+    takes the least hash of the row.
+    """
+    rows, bins = len(first) - 1, KEYS * KEY_HASHES
+    none = np.uint64(2 ** 64 - 1)
+    least = np.full(rows * bins, none)
+    own = np.repeat(np.arange(rows), np.diff(first))
+    np.minimum.at(least, own * bins + (mixed(hashes) % np.uint64(bins)).astype(np.int64), hashes)
+    least = least.reshape(rows, bins)
+    least = np.where(least == none, least.min(axis=1, keepdims=True), least)
+    keys = np.tile(np.arange(KEYS, dtype=np.uint64), (rows, 1))
+    for i in range(KEY_HASHES):
+        keys = mixed(keys + least[:, i::KEY_HASHES])
+    return keys
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int,
@@ -136,7 +147,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int,
             tokens, first = _distinct(rank << np.uint64(60) | mixed(tokens) >> np.uint64(4), first)
             hashes, count = mixed(tokens), np.diff(first)
             sums = [row_sums_wrapping(x, first).view(np.int64) for x in (tokens, hashes)]
-            near, ids = _least_hashes(hashes, first).view(np.int64), batch.column(0).slice(row, len(count))
+            near = _group_keys(hashes, first).view(np.int64)
+            ids = batch.column(0).slice(row, len(count))
             home = _levels(count)
             # A set that is similar to one of the next level is compared there, too.
             upper = np.flatnonzero(_levels(100 * count // percent + 1) > home)
@@ -145,7 +157,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int,
                 if not len(at):
                     continue
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(at)), *(pa.array(x[at]) for x in (count, *sums, near)),
+                    [ids.take(pa.array(at)), *(pa.array(x[at]) for x in (count, *sums)),
+                     pa.ListArray.from_arrays(
+                         pa.array(np.arange(len(at) + 1) * KEYS, pa.int32()), near[at].ravel()),
                      pa.array(level.astype(np.int32)), pa.array(np.full(len(at), own)),
                      *_samples(tokens, hashes, first, at, level, percent)],
                     names=[x.split()[0] for x in _SETS.split(", ")])
@@ -228,51 +242,54 @@ def _token_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                                              names=["unit", "set_id", "tokens"])
 
 
-def similar_pairs(queries: list[np.ndarray], group: list[np.ndarray],
-                  percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each query the members of the group that are similar enough, where there are any."""
-    tokens = np.concatenate(group)
-    member = np.repeat(np.arange(len(group)), [len(x) for x in group])
+def similar_members(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between similar sets, as few as connect them.
+
+    A set is compared only with those that nothing has been linked to yet, and only if these
+    together hold enough of its tokens. So a group of near copies takes a few passes.
+    """
+    sizes = np.array([len(x) for x in sets])
+    tokens, member = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(tokens, kind="stable")
     tokens, member = tokens[order], member[order]
     union = np.unique(tokens)
-    sizes = np.array([len(x) for x in group])
-    for i, query in enumerate(queries):
-        at = np.minimum(np.searchsorted(union, query), len(union) - 1)
-        common = query[union[at] == query]
-        if 100 * len(common) < percent * len(query):
-            continue  # not even all members together hold enough of the query
-        low, high = np.searchsorted(tokens, common), np.searchsorted(tokens, common, "right")
-        count = high - low
-        spots = np.arange(int(count.sum())) + np.repeat(low - np.cumsum(count) + count, count)
-        both = np.bincount(member[spots], minlength=len(group))
-        similar = np.flatnonzero(100 * both >= percent * (len(query) + sizes - both))
-        if len(similar):
-            yield i, similar
+    free, n_free, indexed = np.ones(len(sets), bool), len(sets), len(sets)
+    for seed in range(len(sets)):
+        if not free[seed]:
+            continue
+        free[seed], n_free = False, n_free - 1
+        reached = [seed]
+        while reached and n_free:
+            i = reached.pop()
+            if 2 * n_free < indexed:
+                kept = free[member]
+                tokens, member, indexed = tokens[kept], member[kept], n_free
+                union = np.unique(tokens)
+            query = sets[i]
+            at = np.minimum(np.searchsorted(union, query), len(union) - 1)
+            common = query[union[at] == query]
+            if 100 * len(common) < percent * len(query):
+                continue
+            low, high = np.searchsorted(tokens, common), np.searchsorted(tokens, common, "right")
+            count = high - low
+            spots = np.arange(int(count.sum())) + np.repeat(low - np.cumsum(count) + count, count)
+            both = np.bincount(member[spots], minlength=len(sets))
+            similar = np.flatnonzero(free & (100 * both >= percent * (len(query) + sizes - both)))
+            free[similar] = False
+            n_free -= len(similar)
+            reached += similar.tolist()
+            yield from ((i, j) for j in similar.tolist())
 
 
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between two groups, as few as connect what is similar."""
+    """Links between the sets of the groups in a row."""
     for batch in batches:
         links = []
         for row in batch.to_pylist():
-            sides = [[(x["set_id"], np.frombuffer(x["tokens"], np.uint64)) for x in row[name] or ()]
-                     for name in ("left", "right")]
-            left, right = sides[0], sides[1] or sides[0]
-            root: dict[int, int] = {}
-
-            def top(x):
-                while root.get(x, x) != x:
-                    root[x] = root.get(root[x], root[x])
-                    x = root[x]
-                return x
-
-            for i, similar in similar_pairs([x for _, x in left], [x for _, x in right], percent):
-                for j in similar.tolist():
-                    a, b = top(left[i][0]), top(right[j][0])
-                    if a != b:
-                        root[a] = b
-                        links.append((left[i][0], right[j][0]))
+            members = [*row["left"], *(row["right"] or ())]
+            sets = [np.frombuffer(x["tokens"], np.uint64) for x in members]
+            links += [(members[i]["set_id"], members[j]["set_id"])
+                      for i, j in similar_members(sets, percent)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
@@ -352,6 +369,20 @@ def _opened(meetings: DataFrame, units: DataFrame, groups: DataFrame) -> DataFra
     return alone.union(pairs.join(left, "a").join(right, "b").select("left", "right"))
 
 
+def _cells(sets: DataFrame) -> DataFrame:
+    """(set_id, n_shingles, cell): every set in the group of that of its keys which most sets
+    have; large groups are divided."""
+    keys = sets.select("set_id", "n_shingles", "set_a", F.explode("near").alias("key"))
+    shared = keys.groupBy("key").agg(
+        F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / GROUP_TOKENS).alias("parts")
+    ).filter("n > 1")
+    chosen = keys.join(shared, "key").groupBy("set_id", "n_shingles", "set_a").agg(
+        F.max(F.struct("n", "key", "parts")).alias("most"))
+    return (sets.join(chosen, ["set_id", "n_shingles", "set_a"], "left").select(
+        "set_id", "n_shingles", F.when(F.col("most").isNull(), F.xxhash64("set_a")).otherwise(
+            F.xxhash64("most.key", F.pmod("set_a", "most.parts"))).alias("cell")))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, and component_id, the smallest id that can be
@@ -372,12 +403,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     own = signatures.filter("home")
     key = ["set_a", "set_b", "n_shingles"]
     sets = own.filter("n_shingles > 0").groupBy("near", *key).agg(F.min("doc_id").alias("set_id"))
-    large = (sets.groupBy("near").agg(F.ceil(F.sum("n_shingles") / GROUP_TOKENS).alias("parts"))
-             .filter("parts > 1"))
-    cells = stored(sets.filter("set_id is not null").join(large, "near", "left").select(
-        "set_id", "n_shingles",
-        F.xxhash64("near", F.pmod("set_a", F.coalesce("parts", F.lit(1)))).alias("cell")),
-        "group-cells")
+    cells = stored(_cells(sets.filter("set_id is not null")), "group-cells")
 
     # Of equal sets only one takes part.
     samples = (signatures.withColumnRenamed("doc_id", "set_id")
@@ -404,6 +430,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     components = connected_components(links)
     named = (sets.join(components, F.col("set_id") == F.col("id"), "left")
              .select(*key, F.coalesce("component", "set_id").alias("component_id")))
-    return (signatures.select("doc_id", *key).join(named, key, "left")
+    return (own.select("doc_id", *key).join(named, key, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id")
                     .alias("component_id")))

@@ -99,7 +99,8 @@ def test_packing(docs, texts, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
-def test_near_duplicates(docs, texts, empty):
+def similar_groups(texts):
+    """(set size, smallest number reachable) of every text, by comparing all pairs."""
     lower = str.maketrans({c: c + 32 for c in range(65, 91)})
     sets = []
     for text in texts:
@@ -111,11 +112,44 @@ def test_near_duplicates(docs, texts, empty):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 old, new = max(root[i], root[j]), min(root[i], root[j])
                 root = [new if x == old else x for x in root]
+    return [(len(s), r) for s, r in zip(sets, root)]
+
+
+def test_near_duplicates(docs, texts, empty):
     got = group_join.near_duplicates(docs).orderBy("doc_id").collect()
-    assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), r) for s, r in zip(sets, root)]
+    assert [(r.n_shingles, r.component_id) for r in got] == similar_groups(texts)
     assert group_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_sampled_sizes(spark):
+    """Long texts are sampled by size; links must hold across sizes and just at the threshold."""
+    passage, texts = words(500, 120), []
+    for n, size in enumerate((240, 258, 300, 330, 511, 514, 600, 640, 1030, 1250, 2600)):
+        base = passage + words(600 + n, size - 116)  # size shingles
+        cut = -(-80 * size // 100) + 4  # the first 80 % of the shingles
+        edited = [f"new{i}" if i % 60 == 7 else x for i, x in enumerate(base)]
+        texts += [" ".join(x) for x in (base, base[:cut], base[:cut - 3], edited, base)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = group_join.near_duplicates(rows).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in got] == similar_groups(texts)
+
+
+def test_links_of_a_group_connect_what_is_similar():
+    rng = np.random.default_rng(4)
+    core = rng.integers(0, 1 << 60, 100).astype(np.uint64)
+    sets = [np.sort(np.append(core[:100 - i % 30], np.uint64(i))) for i in range(80)]
+    sets += [np.array([7], np.uint64), rng.integers(0, 1 << 60, 50).astype(np.uint64)]
+    root = list(range(len(sets)))
+    want = root.copy()
+    for found, pairs in ((root, group_join.similar_members(sets, 80)), (want, (
+            (i, j) for i in range(len(sets)) for j in range(i)
+            if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))))):
+        for i, j in pairs:
+            old, new = max(found[i], found[j]), min(found[i], found[j])
+            found[:] = [new if x == old else x for x in found]
+    assert root == want
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     got = connected_components(chain.union(chain).union(spark.sql("select 7L, 7L"))).collect()

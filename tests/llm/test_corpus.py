@@ -198,6 +198,13 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty, TOKENIZERS).count() == 0
 
 
+def test_random_strings_of_letters_alone_are_secrets(spark):
+    texts = ["key qZkVxPsLmTbRwYcNdFgH.", "key qzkvxpslmtbrwycndfgh.", "a well-known-command-line-option"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = docs.orderBy("doc_id").select(secret_scan.mask_secrets(F.col("text"), TOKENIZERS))
+    assert [r[0] for r in masked.collect()] == ["key [SECRET].", "key [SECRET].", texts[2]]
+
+
 def test_host_rules(spark, empty):
     good, junk = " ".join(words(5, 60)), "again and again we say " * 12
     rows = [(i, junk if i % 10 else good + " ##" * 9, "bad") for i in range(60)]

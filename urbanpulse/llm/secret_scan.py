@@ -32,9 +32,8 @@ _ASSIGN = re.compile(r"(?:(?i:password|passwd|secret|token|api_?key))[\"']?\x20*
 _ASSIGN_LENGTH = 12
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-#: Strings of twenty or more characters with a digit and a letter.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])"
-                        r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Strings of twenty or more characters with a letter.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
 #: Digests by their number of hexadecimal digits (md5 to sha-512), and UUIDs.
 _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}"
                     r"|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"

@@ -205,6 +205,17 @@ def test_random_strings_of_letters_alone_are_secrets(spark):
     assert [r[0] for r in masked.collect()] == ["key [SECRET].", "key [SECRET].", texts[2]]
 
 
+def test_random_strings_partly_covered_by_other_findings(spark):
+    number, key = "1234567890123456789", "q7ZkVxP9sLm4TbR8wYc3NdFgH2jKq5XvBn6MtWzE"
+    texts = [f"id {number}-{key} end", f"token={key} end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.spans]
+           for r in secret_scan.find_secrets(docs, TOKENIZERS).collect()}
+    assert got == {0: [("hex", 3, 22), ("random", 3, 63)], 1: [("assign", 0, 46)]}
+    masked = docs.orderBy("doc_id").select(secret_scan.mask_secrets(F.col("text"), TOKENIZERS))
+    assert [r[0] for r in masked.collect()] == ["id [SECRET] end", "[SECRET] end"]
+
+
 def test_host_rules(spark, empty):
     good, junk = " ".join(words(5, 60)), "again and again we say " * 12
     rows = [(i, junk if i % 10 else good + " ##" * 9, "bad") for i in range(60)]

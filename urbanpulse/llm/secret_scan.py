@@ -60,7 +60,7 @@ def find_spans(text: str, vocabulary, limit: float = MAX_CHARS_PER_TOKEN) -> lis
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     for m in _CANDIDATE.finditer(text):
         if (not _KNOWN.fullmatch(m[0]) and len(m[0]) < limit * len(vocabulary.encode_ordinary(m[0]))
-                and not any(a < m.end() and m.start() < b for a, k, b in found if k < 3)):
+                and not any(a <= m.start() and m.end() <= b for a, k, b in found if k < 3)):
             found.append((m.start(), 3, m.end()))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 

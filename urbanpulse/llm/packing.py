@@ -5,6 +5,7 @@ sequence. So the plan is made from counts by length and stays small for any corp
 lengths are cut into groups of equal cardinality and rounded up to the largest of their group;
 for these few sizes the fullest combinations are chosen, each used as often as it can; the real
 pieces take the places of the rounded ones; small pieces then go where they fit best.
+A plan that puts all pieces where they fit best, without groups, is used where it is shorter.
 Each piece finds its place by its length and its number among the pieces of that length.
 """
 

@@ -184,6 +184,14 @@ def test_contamination(spark, docs, texts, empty):
     assert clean.filter(F.size("hits") > 0).count() == 0 and clean.count() == len(texts)
 
 
+def test_contamination_by_greek_capitals(spark):
+    """In lower case a capital sigma depends on the letters around it, also across full stops."""
+    docs = spark.createDataFrame([(1, "see Α.Ε.Σ. there")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Α.Ε.Σ.")], "item_id long, text string")
+    got = decontamination.find_contamination(docs, benchmark).collect()
+    assert [(r.n_words, [tuple(x) for x in r.hits], r["items"]) for r in got] == [(5, [(1, 3)], ["7"])]
+
+
 def test_secrets(spark, empty):
     random_key = "q7Zk2VxP9sLm4TbR8wYc3NdF"
     texts = ["SECRET: 'abcdefghijkl' x", "secret:token:abcdefghijklmnop", "AKIA" + "A1" * 8,

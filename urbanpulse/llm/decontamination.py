@@ -30,8 +30,7 @@ def exact_words(text: Column) -> Column:
 
 
 def _shingle_hashes(words: Column, size: int) -> Column:
-    """For each word the hash of the ``size`` words from it on (fewer at the end), ignoring
-    the case of all letters: equal words always have equal hashes."""
+    """For each word the hash of the ``size`` words from it on (fewer at the end)."""
     return F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, F.lit(size))))
 
 
@@ -62,11 +61,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     windows = stored(benchmark_windows(benchmark.select(
         F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text")), window),
         "benchmark-windows")
-    lowered = F.transform("words", F.lower)
     size = F.least(F.size("words"), F.lit(shingle))
     tokens = windows.select("words", "items", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.size("words") - size + 1),
-        lambda i: F.xxhash64(F.slice(lowered, i, size)))).alias("offset", "token"))
+        lambda i: F.xxhash64(F.slice("words", i, size)))).alias("offset", "token"))
     # Items shorter than a shingle need shingles of their own length: a few small numbers.
     sizes = sorted(r[0] for r in windows.select(size).distinct().collect())
 
@@ -75,7 +73,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         F.col("id").alias("token"))).distinct(), "benchmark-shingles")
     hashes = [_shingle_hashes(F.col("words"), n) for n in sizes]
     found = stored(
-        rows.select("doc_id", _words(F.lower("text")).alias("words"))
+        rows.select("doc_id", exact_words(F.col("text")).alias("words"))
         .select("doc_id", F.size("words").alias("n_words"), F.posexplode(F.concat(
             F.array(F.lit(0).cast("long")), *hashes)).alias("place", "token"))
         .join(wanted, "token"), "benchmark-matches")

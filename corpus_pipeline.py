@@ -17,26 +17,50 @@ from urbanpulse.llm.storage import stored
 from urbanpulse.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``; those with a null id stay."""
-    return docs.join(ids.select(F.col("doc_id").alias("dropped_id")),
-                     docs["doc_id"] == F.col("dropped_id"), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds a key that only equal rows share, so that repeated and null ids tell rows apart."""
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *(docs[x].isNull()
+                                                                  for x in docs.columns)))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is not in the column doc_id of ``keys``."""
+    return docs.join(keys.select(F.col("doc_id").alias("dropped_key")),
+                     docs["row_key"] == F.col("dropped_key"), "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    return _without(docs, host_rules.judge_documents(docs).filter("not kept"))
+    docs = _keyed(docs)
+    verdicts = host_rules.judge_documents(docs, "row_key")
+    return _without(docs, verdicts.filter("not kept")).drop("row_key")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest id, of each group of near duplicates."""
-    return _without(docs, group_join.near_duplicates(docs).filter("doc_id <> component_id"))
+    """Keeps one document, the one with the smallest id, of each group of near duplicates, and
+    one of equal rows. A null id counts as the largest."""
+    docs = _keyed(docs)
+    groups = stored(group_join.near_duplicates(docs, "row_key")
+                    .select(F.col("doc_id").alias("row_key"), "component_id"), "row-groups")
+    members = stored(groups.distinct().join(docs.select("row_key", "doc_id").distinct(), "row_key"),
+                     "group-rows")
+    first = members.groupBy("component_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
+    others = stored(members.join(first.select("first.row_key"), "row_key", "left_anti")
+                    .select(F.col("row_key").alias("doc_id")), "other-rows")
+    repeated = stored(groups.groupBy("row_key").count().filter("count > 1")
+                      .select(F.col("row_key").alias("doc_id")), "repeated-rows")
+    again = docs.join(repeated.select(F.col("doc_id").alias("repeated_key")),
+                      docs["row_key"] == F.col("repeated_key"), "left_semi").dropDuplicates()
+    return _without(docs, others.union(repeated)).union(_without(again, others)).drop("row_key")
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold passages of the benchmark."""
-    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, found.filter(F.size("hits") > 0))
+    docs = _keyed(docs)
+    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"),
+                                               "row_key")
+    return _without(docs, found.filter(F.size("hits") > 0)).drop("row_key")
 
 
 def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

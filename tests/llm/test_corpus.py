@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from urbanpulse.llm import (decontamination, group_join, host_rules, packing, quality_trees,
                             reply_trees, secret_scan, shard_table, token_planes, toxicity)
 from urbanpulse.llm.components import connected_components
@@ -286,3 +287,23 @@ def test_shards(spark, docs, texts, empty):
     got = shard_table.assign_shards(docs, "text", names, 1009).collect()
     assert len(got) == len(texts) and all(r.shard == names[table[r.slot]] for r in got)
     assert shard_table.assign_shards(empty, "text", names, 1009).count() == 0
+
+
+def test_pipeline_tells_rows_with_repeated_and_null_ids_apart(spark):
+    a, b, c, passage = (" ".join(words(n, 60)) for n in (71, 72, 73, 74))
+    folder = work_dir(spark, "pipeline-tables")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+
+    def left(stage, rows):
+        docs = spark.createDataFrame([(*r, "host") for r in rows],
+                                     "doc_id long, text string, source string")
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, folder).collect()), key=str)
+
+    assert left(corpus_pipeline.near_duplicates, [
+        (5, a), (5, a), (5, b), (3, a + " more"), (None, a), (None, c), (None, c), (7, None)]
+    ) == sorted([(5, b), (3, a + " more"), (None, c), (7, None)], key=str)
+    for stage, bad in ((corpus_pipeline.quality_rules, "short"),
+                       (corpus_pipeline.benchmark_passages, passage)):
+        assert left(stage, [(4, a), (4, bad), (None, b), (None, bad)]) == sorted(
+            [(4, a), (None, b)], key=str)

@@ -12,12 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from urbanpulse.llm import (decontamination, group_join, host_rules, packing, quality_trees,
                             reply_trees, secret_scan, shard_table, token_planes, toxicity)
 from urbanpulse.llm.components import connected_components
-from urbanpulse.llm.encoding import piece_encoder
+from urbanpulse.llm.encoding import PieceEncoder, piece_encoder
+from urbanpulse.llm.storage import stored
 from urbanpulse.llm.words import text_slices
 from urbanpulse.session import work_dir
 
@@ -61,6 +63,36 @@ def test_piecewise_encoding_equals_whole_texts(name):
             assert ids[at[i]:at[i + 1]].tolist() == want
 
 
+@pytest.mark.parametrize("plain", [False, True])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_of_random_texts_equals_the_plain_tokenizer(name, plain):
+    bits = ["“Hi”", "there", "Привет", "мир", "\n", "\n\n", " ", "  ", "—", "-", "'s", "日本", "語",
+            "<|endoftext|>", "<|startoftext|>", "<|", "a", "Z", "é", "1", "23", ".", ",", "\t", "\r\n",
+            "　", "\0", "́", "=", "\xa0", "’", "\x85", "it's"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(3000)]
+    path = os.path.join(TOKENIZERS, name)
+    untouched = Tokenizer.from_file(path)
+    untouched.encode_special_tokens = plain
+    encoder = PieceEncoder(path, plain)
+    for first, data, bounds in text_slices(pa.array(texts), 1 << 14):
+        ids, at = encoder.encode(data, bounds)
+        got = [ids[a:b].tolist() for a, b in zip(at, at[1:])]
+        assert got == [untouched.encode(x, add_special_tokens=False).ids
+                       for x in texts[first:first + len(got)]]
+
+
+def test_encoder_stays_within_its_memory_limit():
+    limit, most = 1 << 20, 0
+    encoder = PieceEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), limit=limit)
+    for n in range(40):
+        texts = pa.array([f"word{n}x{i} " * 2 for i in range(4000)])
+        for _, data, bounds in text_slices(texts):
+            encoder.encode(data, bounds)
+        most = max(most, encoder.remembered_bytes())
+    assert limit < most < 2 * limit
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     ids = np.random.default_rng(0).integers(0, 2 ** 32, 1001, dtype=np.uint32)
@@ -289,6 +321,27 @@ def test_shards(spark, docs, texts, empty):
     assert shard_table.assign_shards(empty, "text", names, 1009).count() == 0
 
 
+def test_pipeline_on_odd_documents(spark):
+    """Nulls, a very long text, clashing column names and no rows at all, through all stages."""
+    folder = work_dir(spark, "odd-tables")
+    spark.createDataFrame([(1, "x y"), (None, None)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+    key = "q7Zk2VxP9sLm4TbR8wYc3NdF"
+    rows = [(1, " ".join(words(81, 50) + [key]), "h", 1), (2, None, None, None), (3, "", "", 0),
+            (None, " ".join(f"long{i}" for i in range(40_000)), "h", 1), (4, "short", "h", 5)]
+    columns = "doc_id long, text string, source string, n_chars int, row_key string, doc string"
+    for part, left in ((rows, {1, None}), ([], set())):
+        docs = spark.createDataFrame([(*r, "kept", "too") for r in part], columns)
+        for name, stage in corpus_pipeline.STAGES:
+            found = stage(spark, docs, folder)
+            if name != "sequences":
+                assert found.columns == docs.columns
+                docs = stored(found, "odd-documents")
+        assert {r.doc_id for r in docs.collect()} == left == {r.doc_id for r in found.collect()}
+        assert all(r.row_key == "kept" and key not in r.text and r.n_chars == len(r.text)
+                   for r in docs.collect())
+
+
 def test_pipeline_tells_rows_with_repeated_and_null_ids_apart(spark):
     a, b, c, passage = (" ".join(words(n, 60)) for n in (71, 72, 73, 74))
     folder = work_dir(spark, "pipeline-tables")
@@ -303,6 +356,8 @@ def test_pipeline_tells_rows_with_repeated_and_null_ids_apart(spark):
     assert left(corpus_pipeline.near_duplicates, [
         (5, a), (5, a), (5, b), (3, a + " more"), (None, a), (None, c), (None, c), (7, None)]
     ) == sorted([(5, b), (3, a + " more"), (None, c), (7, None)], key=str)
+    assert left(corpus_pipeline.near_duplicates, [(1, None), (1, None), (2, ""), (2, "")]) == [
+        (1, None), (2, "")]
     for stage, bad in ((corpus_pipeline.quality_rules, "short"),
                        (corpus_pipeline.benchmark_passages, passage)):
         assert left(stage, [(4, a), (4, bad), (None, b), (None, bad)]) == sorted(

@@ -77,7 +77,9 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "base_failed", (words < MIN_WORDS) | (repeats > MAX_REPEAT_PERCENT * words))
     strict_failed = ((100 * F.col("n_symbols") > STRICT_SYMBOL_PERCENT * words)
                      | (repeats > STRICT_REPEAT_PERCENT * words) | (F.col("n_dup_lines") > 0))
-    hosts = host_rates(counts).select("host", F.col("rate").alias("host_rate"))
+    # Once stored, a small table of hosts is broadcast without a shuffle of the documents.
+    hosts = stored(host_rates(counts).select("host", F.col("rate").alias("host_rate")),
+                   "host-rates")
     return counts.join(hosts, "host").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "host_rate",

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.statistics import text_statistics
+from urbanpulse.llm.sampling import labelled_sample
 from urbanpulse.llm.storage import stored
 from urbanpulse.llm.words import text_slices
 
@@ -125,10 +126,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, may_train: Column,
                        F.col(text_column).alias("text"))
     features = stored(rows.mapInArrow(_features, "doc_id long, features array<float>"),
                       "quality-features")
-    known = labels.filter(may_train & F.col(label_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label"))
-    sample = (features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(training_rows).select("features", "label").toArrow())
+    known = labelled_sample(labels.filter(may_train & F.col(label_column).isNotNull()).select(
+        F.col(id_column).cast("long").alias("doc_id"),
+        F.col(label_column).cast("int").alias("label")), training_rows)
+    sample = (features.join(known, "doc_id").select("features", "label")
+              .orderBy(F.xxhash64("features"), "label").toArrow())
     width = 1 + len(_PER_WORD) + len(_PER_LINE)
     values = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     model = fit_trees(values, sample["label"].to_numpy())

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanpulse.llm.encoding import kept_model
+
 #: Kinds of findings, in the order in which those with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -42,8 +44,7 @@ _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-f
 _SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
-@functools.lru_cache(maxsize=1)
-def _vocabulary(path: str):
+def _load_vocabulary(path: str):
     import tiktoken
 
     with open(path, "rb") as lines:
@@ -52,15 +53,22 @@ def _vocabulary(path: str):
                              special_tokens={})
 
 
+def _vocabulary(path: str):
+    return kept_model(_load_vocabulary, path)
+
+
 def find_spans(text: str, vocabulary, limit: float = MAX_CHARS_PER_TOKEN) -> list[tuple]:
     """(kind, start, end) of all findings, by start and kind; ends are exclusive."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text)
              if m.end(1) - m.start(1) >= _ASSIGN_LENGTH]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    base, at, covered = sorted(found), 0, 0  # covered: where the spans begun so far end
     for m in _CANDIDATE.finditer(text):
-        if (not _KNOWN.fullmatch(m[0]) and len(m[0]) < limit * len(vocabulary.encode_ordinary(m[0]))
-                and not any(a <= m.start() and m.end() <= b for a, k, b in found if k < 3)):
+        while at < len(base) and base[at][0] <= m.start():
+            covered, at = max(covered, base[at][2]), at + 1
+        if (covered < m.end() and not _KNOWN.fullmatch(m[0])
+                and len(m[0]) < limit * len(vocabulary.encode_ordinary(m[0]))):
             found.append((m.start(), 3, m.end()))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanpulse.llm.sampling import labelled_sample
 from urbanpulse.llm.words import LOWER, SPACE, mixed, runs, span_hashes, text_slices
 
 #: Most labelled documents that training collects; a uniform choice by a hash of the id.
@@ -117,11 +118,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_train: Column,
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).alias("text"))
-    known = (labels.filter(may_train & F.col(label_column).isNotNull())
-             .select(F.col(id_column).cast("long").alias("doc_id"),
-                     F.col(label_column).cast("int").alias("label"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
+    known = labelled_sample(labels.filter(may_train & F.col(label_column).isNotNull()).select(
+        F.col(id_column).cast("long").alias("doc_id"),
+        F.col(label_column).cast("int").alias("label")), training_rows)
+    # Learning depends on the order of rows; that of the files may follow their topics.
     sample = (rows.join(known, "doc_id").select("label", "text")
+              .orderBy(F.xxhash64("text"), "label")
               .mapInArrow(_training, "label int, features array<int>").toArrow())
     features = sample["features"].combine_chunks()
     first = features.offsets.to_numpy()

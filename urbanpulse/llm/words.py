@@ -85,7 +85,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     lengths = ends - starts
-    hashes = mixed((eight[starts] & _HEADS[np.minimum(lengths, 8)]) + lengths.astype(np.uint64))
+    hashes = mixed((eight[starts] & _HEADS[np.minimum(lengths, 8)])
+                   ^ mixed(lengths.astype(np.uint64)))
     rest = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT, 8):
         if not len(rest):

@@ -17,60 +17,73 @@ from urbanpulse.llm.storage import stored
 from urbanpulse.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Adds a key that only equal rows share, so that repeated and null ids tell rows apart."""
-    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *(docs[x].isNull()
-                                                                  for x in docs.columns)))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The stored documents with a number for each row, so that repeated and null ids tell rows
+    apart, and the name of its column, which no other column has."""
+    key = "row_key"
+    while key.lower() in map(str.lower, docs.columns):
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
 
 
-def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose key is not in the column doc_id of ``keys``."""
-    return docs.join(keys.select(F.col("doc_id").alias("dropped_key")),
-                     docs["row_key"] == F.col("dropped_key"), "left_anti")
+def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The documents whose number is not in the column doc_id of ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias(f"dropped_{key}"))
+    return docs.join(keys, docs[key] == keys[f"dropped_{key}"], "left_anti").drop(key)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
-    docs = _keyed(docs)
-    verdicts = host_rules.judge_documents(docs, "row_key")
-    return _without(docs, verdicts.filter("not kept")).drop("row_key")
+    """Drops documents that fail the quality rules, those with a null or empty text among them.
+
+    Repeated rows share their fate; an empty table stays empty.
+    """
+    docs, key = _keyed(docs)
+    return _without(docs, key, host_rules.judge_documents(docs, key).filter("not kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest id, of each group of near duplicates, and
-    one of equal rows. A null id counts as the largest."""
-    docs = _keyed(docs)
-    groups = stored(group_join.near_duplicates(docs, "row_key")
-                    .select(F.col("doc_id").alias("row_key"), "component_id"), "row-groups")
-    members = stored(groups.distinct().join(docs.select("row_key", "doc_id").distinct(), "row_key"),
-                     "group-rows")
-    first = members.groupBy("component_id").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
-    others = stored(members.join(first.select("first.row_key"), "row_key", "left_anti")
-                    .select(F.col("row_key").alias("doc_id")), "other-rows")
-    repeated = stored(groups.groupBy("row_key").count().filter("count > 1")
-                      .select(F.col("row_key").alias("doc_id")), "repeated-rows")
-    again = docs.join(repeated.select(F.col("doc_id").alias("repeated_key")),
-                      docs["row_key"] == F.col("repeated_key"), "left_semi").dropDuplicates()
-    return _without(docs, others.union(repeated)).union(_without(again, others)).drop("row_key")
+    """Keeps one document, the one with the smallest id, of each group of near duplicates.
+
+    A null id counts as the largest. Texts without words resemble nothing: of those only repeated
+    rows go, all but one. An empty table stays empty.
+    """
+    docs, key = _keyed(docs)
+    groups = group_join.near_duplicates(docs, key)
+    columns = [docs[x] for x in docs.columns if x != key]
+    rows = docs.select(docs[key].alias("doc_id"), F.hash(*columns).alias("hash"),
+                       F.xxhash64(*columns).alias("hash64"), F.struct(
+        docs["doc_id"].isNull().alias("no_id"), docs["doc_id"].alias("id"),
+        docs[key].alias("row")).alias("place"))
+    wordless = F.col("n_shingles") == 0
+    members = stored(rows.join(groups, "doc_id").select(
+        "place", F.when(~wordless, F.col("component_id")).alias("component"),
+        F.when(wordless, F.struct("hash", "hash64")).alias("equal")), "group-rows")
+    first = members.groupBy("component", "equal").agg(F.min("place").alias("place"))
+    return _without(docs, key, members.select(F.col("place.row").alias("doc_id")).join(
+        first.select(F.col("place.row").alias("doc_id")), "doc_id", "left_anti"))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold passages of the benchmark."""
-    docs = _keyed(docs)
+    """Drops documents that hold passages of the benchmark.
+
+    Null and empty texts hold none and stay, repeated rows share their fate, and an empty table
+    stays empty.
+    """
+    docs, key = _keyed(docs)
     found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"),
-                                               "row_key")
-    return _without(docs, found.filter(F.size("hits") > 0)).drop("row_key")
+                                               key)
+    return _without(docs, key, found.filter(F.size("hits") > 0))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Masks secrets in the texts."""
+    """Masks secrets in the texts and keeps every row; null stays null."""
     return (docs.withColumn("text", secret_scan.mask_secrets(docs["text"], tokenizers(None)))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the documents into training sequences."""
+    """Packs the documents into training sequences, as ``packing.pack_documents`` says; a null or
+    empty text is packed as its end id alone."""
     path = os.path.join(tokenizers(None), WORD_VOCABULARY)
     return packing.pack_documents(docs, path, SEQUENCE_TOKENS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.llm import (decontamination, group_join, host_rules, packing, quality_trees,
-                            reply_trees, secret_scan, shard_table, token_planes, toxicity)
+                            reply_trees, secret_scan, shard_table, token_planes, toxicity, whitening)
 from urbanpulse.llm.storage import stored
 from urbanpulse.session import work_dir
 from urbanpulse.sources.tables import read_table
@@ -137,3 +137,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str,
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document."""
     return shard_table.assign_shards(read_table(spark, tables_dir, "documents"), "doc_id", SHARDS)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest principal components of all, scaled to variance one."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

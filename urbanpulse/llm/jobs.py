@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import (decontamination, group_join, host_rules, packing, quality_trees,
+from urbanpulse.llm import (alignment, decontamination, group_join, host_rules, packing, quality_trees,
                             reply_trees, secret_scan, shard_table, token_planes, toxicity, whitening)
 from urbanpulse.llm.storage import stored
 from urbanpulse.session import work_dir
@@ -17,6 +17,7 @@ from urbanpulse.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 
@@ -143,3 +144,12 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding on the 16 strongest principal components of all, scaled to variance one."""
     found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str,
+                       tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    folder = tokenizers(tokenizer_dir)
+    return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"),
+                                      os.path.join(folder, BYTE_VOCABULARY),
+                                      os.path.join(folder, PIECE_MODEL))

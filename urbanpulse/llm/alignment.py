@@ -31,7 +31,7 @@ from urbanpulse.llm.words import text_slices
 
 PIECE_ENDS = 1 << 15
 #: Pairs of documents and linked ids after which a chunk ends; bounds the memory of a task.
-CHUNK_PAIRS = 4_000_000
+CHUNK_PAIRS = 2_000_000
 
 #: A document with its links, or (with keys) the id pairs of a chunk and how many documents of the
 #: chunk hold each. ``places`` are positions in the chunk's keys, each linked ``times`` times.

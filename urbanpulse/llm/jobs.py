@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import (alignment, decontamination, group_join, host_rules, packing, quality_trees,
+from urbanpulse.llm import (alignment, decontamination, group_join, host_rules, packing, quality_trees, repeats,
                             reply_trees, secret_scan, shard_table, token_planes, toxicity, whitening)
 from urbanpulse.llm.storage import stored
 from urbanpulse.session import work_dir
@@ -153,3 +153,10 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str,
     return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"),
                                       os.path.join(folder, BYTE_VOCABULARY),
                                       os.path.join(folder, PIECE_MODEL))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without byte strings that occur more than once."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long")
+                        .alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

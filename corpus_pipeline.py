@@ -18,8 +18,14 @@ from urbanpulse.sources.tables import read_table
 
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The stored documents with a number for each row, so that repeated and null ids tell rows
-    apart, and the name of its column, which no other column has."""
+    """The documents and the name of a column that tells their rows apart.
+
+    That is doc_id, unless ids are repeated or null. Then the rows are numbered and stored, since
+    numbers given twice could differ, in a column of their own that no other column is named like.
+    """
+    rows = docs.agg(F.count("*").alias("all"), F.count_distinct("doc_id").alias("ids")).first()
+    if rows["all"] == rows["ids"]:
+        return docs, "doc_id"
     key = "row_key"
     while key.lower() in map(str.lower, docs.columns):
         key += "_"
@@ -27,9 +33,10 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
-    """The documents whose number is not in the column doc_id of ``dropped``."""
-    keys = dropped.select(F.col("doc_id").alias(f"dropped_{key}"))
-    return docs.join(keys, docs[key] == keys[f"dropped_{key}"], "left_anti").drop(key)
+    """The documents whose key is not in the column doc_id of ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias("dropped_key"))
+    left = docs.join(keys, docs[key] == keys["dropped_key"], "left_anti")
+    return left if key == "doc_id" else left.drop(key)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +54,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     A null id counts as the largest. Texts without words resemble nothing: of those only repeated
     rows go, all but one. An empty table stays empty.
     """
+    names = docs.columns
     docs, key = _keyed(docs)
     groups = group_join.near_duplicates(docs, key)
-    columns = [docs[x] for x in docs.columns if x != key]
+    columns = [docs[x] for x in names]
     rows = docs.select(docs[key].alias("doc_id"), F.hash(*columns).alias("hash"),
                        F.xxhash64(*columns).alias("hash64"), F.struct(
         docs["doc_id"].isNull().alias("no_id"), docs["doc_id"].alias("id"),

@@ -13,6 +13,7 @@ CASES = [
     (P.human_ips, S.HUMAN_IPS_SQL),
     (P.hits_per_hour, S.HITS_PER_HOUR_SQL),
     (P.hits_per_hour_dash_referrer, S.HITS_PER_HOUR_DASH_REFERRER_SQL),
+    (P.visitor_sessions, S.VISITOR_SESSIONS_SQL),
 ]
 
 
@@ -61,3 +62,22 @@ def test_pattern_is_matched_once_per_line(spark, tables_dir):
     parsed, _ = L.parse_access_log(lines)
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") == 1
+
+
+def test_sessions_follow_instants_not_wall_times(spark):
+    # Made-up requests around a change of the clock; 01:50 +0100 is 00:50 in UTC.
+    times = [("2024-03-31 01:50:00", "+0100"), ("2024-03-31 03:20:00", "+0200"),  # 30 minutes
+             ("2024-03-31 03:50:01", "+0200"),  # over 30 minutes
+             ("2024-03-31 03:50:01", "+0200"), ("2024-03-30 20:20:01", "-0530")]  # 01:50:01 in UTC
+    rows = [("192.0.2.1", f"/{i % 2}", t, o) for i, (t, o) in enumerate(times)]
+    requests = spark.createDataFrame(rows, "ip string, page string, t string, utc_offset string")
+    got = L.visitor_sessions(requests.withColumn("local_ts", F.col("t").cast("timestamp_ntz")))
+    assert [(r.session, str(r.start_utc), str(r.end_utc), r.requests, r.pages)
+            for r in got.orderBy("session").collect()] == [
+        (1, "2024-03-31 00:50:00", "2024-03-31 01:20:00", 2, 2),
+        (2, "2024-03-31 01:50:01", "2024-03-31 01:50:01", 3, 2)]
+
+
+def test_only_wanted_columns_are_parsed(spark, tables_dir):
+    plan = P.hits_per_hour(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "referrer" not in plan and "page" not in plan and "status" not in plan

@@ -18,6 +18,7 @@ CASES = [
     (P.busiest_station_trips, S.BUSIEST_STATION_TRIPS_SQL),
     (P.top_unlock_stations, S.TOP_UNLOCK_STATIONS_SQL),
     (P.modal_unlock_stations, S.MODAL_UNLOCK_STATIONS_SQL),
+    (P.bike_relocations, S.BIKE_RELOCATIONS_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ the input rows. Everything is built from JVM-side regular expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.operators.routing import route
@@ -55,13 +55,15 @@ def _wall_time(text: Column, time_format: str) -> Column:
 def parse_access_log(lines: DataFrame, pattern: str = DEFAULT_LOG_PATTERN,
                      fields: list[str] | None = None,
                      time_format: str = DEFAULT_TIME_FORMAT,
-                     value_col: str = "value") -> tuple[DataFrame, DataFrame]:
+                     value_col: str = "value",
+                     columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split log lines into (parsed requests, rejects).
 
     ``pattern`` is a Java regular expression found anywhere in the line, with
     one group per name in ``fields``; it must yield at least ``ip``, ``time``
     and ``user_agent``. Rejects carry the line and a reason: ``no_match`` or
-    ``bad_time``. Other input columns (file name, line number) are kept.
+    ``bad_time``. Other input columns (file name, line number) are kept. Of the
+    requests only ``columns`` are built, by default all.
     """
     fields = list(fields or LOG_FIELDS)
     value = F.col(value_col)
@@ -84,22 +86,23 @@ def parse_access_log(lines: DataFrame, pattern: str = DEFAULT_LOG_PATTERN,
         "status": lambda c: c.try_cast("int"),
         "bytes": lambda c: c.try_cast("long"),
     }
-    columns = []
+    extracted_columns = []
     names = []
     for name in fields:
         if name == "time":
-            columns += [local_ts.alias("local_ts"), offset.alias("utc_offset")]
+            extracted_columns += [local_ts.alias("local_ts"), offset.alias("utc_offset")]
             names += ["local_ts", "utc_offset"]
         else:
-            columns.append(typed.get(name, lambda c: c)(extracted[name]).alias(name))
+            extracted_columns.append(typed.get(name, lambda c: c)(extracted[name]).alias(name))
             names.append(name)
-    staged = stage.select(*keep, value, "__matched", *columns)
+    staged = stage.select(*keep, value, "__matched", *extracted_columns)
     staged = staged.withColumn(
         "__reason",
         F.when(~F.col("__matched"), F.lit("no_match"))
         .when(F.col("local_ts").isNull(), F.lit("bad_time")))
     ok = F.col("__reason").isNull()
-    parsed = route(staged, ok, [*keep, *names])
+    wanted = [c for c in [*keep, *names] if columns is None or c in columns]
+    parsed = route(staged, ok, wanted)
     rejects = route(staged, ~ok, [*keep, value, F.col("__reason").alias("reason")])
     return parsed, rejects
 
@@ -124,3 +127,41 @@ def hits_per_hour(requests: DataFrame) -> DataFrame:
 def hits_per_hour_dash_referrer(requests: DataFrame) -> DataFrame:
     """Requests per local hour counting only those with referrer '-'."""
     return hits_per_hour(requests.where(F.col("referrer") == "-"))
+
+
+def with_instant(requests: DataFrame) -> DataFrame:
+    """Adds ``instant``: the UTC wall time of a request, its local time less its UTC offset."""
+    minutes = (F.substring("utc_offset", 2, 2).cast("int") * 60
+               + F.substring("utc_offset", 4, 2).cast("int"))
+    signed = F.when(F.col("utc_offset").startswith("-"), -minutes).otherwise(minutes)
+    return requests.withColumn("instant", F.col("local_ts") - F.make_dt_interval(
+        F.lit(0), F.lit(0), signed))
+
+
+def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The visits of each IP: a new one begins with a request that comes more than
+    ``gap_minutes`` after the one before.
+
+    Returns ip, session (from 1 in time order), start_utc, end_utc, requests and pages (distinct).
+    ``requests`` has ip, page, local_ts and utc_offset, each request once.
+
+    Requests are first counted by slices of ``gap_minutes``. Those of one slice always belong to
+    one visit, so only a row per slice is put in order, however busy a visitor is.
+    """
+    seconds = 60 * gap_minutes
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    slices = (with_instant(requests)
+              .groupBy("ip", F.floor(F.timestamp_diff("SECOND", epoch, "instant") / seconds)
+                       .alias("slice"), "page")
+              .agg(F.count("*").alias("requests"), F.min("instant").alias("first"),
+                   F.max("instant").alias("last")))
+    ends = slices.groupBy("ip", "slice").agg(F.min("first").alias("first"),
+                                             F.max("last").alias("last"))
+    by_time = Window.partitionBy("ip").orderBy("slice")
+    opens = F.coalesce(F.timestamp_diff("SECOND", F.lag("last").over(by_time), "first") > seconds,
+                       F.lit(True))
+    sessions = (ends.withColumn("opens", opens.cast("int"))
+                .select("ip", "slice", F.sum("opens").over(by_time).cast("int").alias("session")))
+    return slices.join(sessions, ["ip", "slice"]).groupBy("ip", "session").agg(
+        F.min("first").alias("start_utc"), F.max("last").alias("end_utc"),
+        F.sum("requests").alias("requests"), F.count_distinct("page").alias("pages"))

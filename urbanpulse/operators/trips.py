@@ -214,3 +214,28 @@ def monthly_summary(trips: DataFrame, address_col: str = "address_unlock") -> Da
         F.coalesce(F.sum(F.when(is_top, F.col("__n"))), F.lit(0)).cast("long").alias(
             "uses_from_most_popular"),
     )
+
+
+def distinct_trips(trips: DataFrame) -> DataFrame:
+    """Cleaned trips without repeats: equal bike, times and stations are one trip."""
+    return trips.dropDuplicates(["idBike", "unlock_date", "lock_date", "station_unlock",
+                                 "station_lock"])
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Per station, how often a bike was carried_away from it and brought_in to it: its next trip
+    began at another station than its last one had ended at.
+
+    Trips are put in order per bike, and no bike makes more than some trips a day.
+    """
+    known = distinct_trips(trips.where("idBike IS NOT NULL AND unlock_date IS NOT NULL"))
+    begins = F.col("station_unlock").cast("long")
+    by_time = Window.partitionBy("idBike").orderBy(
+        "unlock_date", "lock_date", begins, F.col("station_lock").cast("long"))
+    moves = known.select(F.col("station_lock").alias("left"),
+                         F.lead("station_unlock").over(by_time).alias("found")).where("left <> found")
+    ends = moves.select(F.inline(F.array(
+        F.struct(F.col("left").alias("station"), F.lit(1).alias("away"), F.lit(0).alias("brought")),
+        F.struct(F.col("found").alias("station"), F.lit(0).alias("away"), F.lit(1).alias("brought")))))
+    return ends.groupBy("station").agg(F.sum("away").alias("carried_away"),
+                                       F.sum("brought").alias("brought_in"))

@@ -8,10 +8,15 @@ from urbanpulse.operators import logs as L
 from urbanpulse.sources.tables import read_table
 
 
+def _requests(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Requests with the named columns only; the others are never built."""
+    parsed, _ = L.parse_access_log(read_table(spark, tables_dir, "access_log"), columns=columns)
+    return parsed
+
+
 def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed request rows of every line that fits the log format."""
-    parsed, _ = L.parse_access_log(read_table(spark, tables_dir, "access_log"))
-    return parsed.select(*L.PARSED_COLUMNS)
+    return _requests(spark, tables_dir, *L.PARSED_COLUMNS).select(*L.PARSED_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,17 +26,25 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_bot_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.flag_bots(parsed_requests(spark, tables_dir)).select(
-        "file_name", "line_no", "ip", "user_agent", "is_bot")
+    columns = ["file_name", "line_no", "ip", "user_agent"]
+    return L.flag_bots(_requests(spark, tables_dir, *columns)).select(*columns, "is_bot")
 
 
 def human_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.human_ips(parsed_requests(spark, tables_dir))
+    return L.human_ips(_requests(spark, tables_dir, "ip", "user_agent"))
 
 
 def hits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.hits_per_hour(parsed_requests(spark, tables_dir))
+    return L.hits_per_hour(_requests(spark, tables_dir, "local_ts"))
 
 
 def hits_per_hour_dash_referrer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.hits_per_hour_dash_referrer(parsed_requests(spark, tables_dir))
+    return L.hits_per_hour_dash_referrer(_requests(spark, tables_dir, "local_ts", "referrer"))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of everyone but bots; lines that were shipped twice count once."""
+    requests = _requests(spark, tables_dir, "file_name", "line_no", "ip", "page", "local_ts",
+                         "utc_offset", "user_agent")
+    people = L.flag_bots(requests).where("NOT is_bot").dropDuplicates(["file_name", "line_no"])
+    return L.visitor_sessions(people)

@@ -43,3 +43,22 @@ HITS_PER_HOUR_DASH_REFERRER_SQL = f"""
 SELECT CAST(hour(local_ts) AS INTEGER) AS hour, count(*) AS hits
 FROM ({PARSED_REQUESTS_SQL}) WHERE referrer = '-' GROUP BY 1
 """
+
+VISITOR_SESSIONS_SQL = f"""
+WITH people AS (
+  SELECT DISTINCT ON (file_name, line_no) ip, page,
+         local_ts - to_minutes(CAST(utc_offset[1] || '1' AS INTEGER) * (
+           60 * CAST(utc_offset[2:3] AS INTEGER) + CAST(utc_offset[4:5] AS INTEGER))) AS instant
+  FROM ({PARSED_REQUESTS_SQL}) WHERE NOT contains(lower(user_agent), 'bot')),
+marked AS (
+  SELECT *, coalesce(instant - lag(instant) OVER (PARTITION BY ip ORDER BY instant)
+                     > INTERVAL 30 MINUTE, true) AS opens
+  FROM people),
+numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (
+    PARTITION BY ip ORDER BY instant, opens DESC ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked)
+SELECT ip, CAST(session AS INTEGER) AS session, min(instant) AS start_utc,
+       max(instant) AS end_utc, count(*) AS requests, count(DISTINCT page) AS pages
+FROM numbered GROUP BY ALL
+"""

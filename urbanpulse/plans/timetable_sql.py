@@ -46,3 +46,22 @@ FROM f JOIN c n ON n.train_id = f.train_id
  AND n.seq IN (SELECT seq FROM c x WHERE x.train_id = f.train_id AND x.seq > f.first_seq
                ORDER BY seq LIMIT 2)
 """
+
+EARLIEST_ARRIVALS_SQL = f"""
+WITH RECURSIVE calls AS (
+  SELECT DISTINCT train_id, seq, station, {MINUTE_SQL} AS minute FROM train_stops
+  WHERE {MINUTE_SQL} IS NOT NULL),
+legs AS (
+  SELECT station AS origin, minute AS leaves, lead(station) OVER w AS target,
+         lead(minute) OVER w AS arrives
+  FROM calls WINDOW w AS (PARTITION BY train_id ORDER BY seq)),
+reached AS (
+  SELECT * FROM (SELECT station, 360 AS minute FROM train_stops GROUP BY station
+                 ORDER BY count(*) DESC, station LIMIT 1)
+  UNION
+  SELECT target, arrives FROM reached JOIN legs ON origin = station AND leaves >= minute
+  WHERE arrives >= leaves)
+SELECT station, CAST(min(minute) AS INTEGER) AS minute,
+       printf('%02d:%02d', min(minute) // 60, min(minute) % 60) AS hhmm
+FROM reached GROUP BY station
+"""

@@ -70,6 +70,10 @@ def modal_unlock_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.modal_stations(cleaned_trips(spark, tables_dir))
 
 
+def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.bike_relocations(cleaned_trips(spark, tables_dir))
+
+
 def typed_archive_trips(spark: SparkSession, archive_glob: str) -> DataFrame:
     """Raw trips of every CSV member of the landed monthly ZIP archives, typed.
 

@@ -131,3 +131,19 @@ WITH t AS ({CLEAN_TRIPS_SQL})
     for c in CLEAN_TRIPS_COLUMNS_SQL)
 
 CLEAN_TRIPS_QUERY_SQL = CLEAN_TRIPS_SQL
+
+BIKE_RELOCATIONS_SQL = f"""
+WITH trips AS (
+  SELECT DISTINCT idBike, unlock_date, lock_date, CAST(station_unlock AS BIGINT) AS begins,
+         CAST(station_lock AS BIGINT) AS ends
+  FROM ({CLEAN_TRIPS_QUERY_SQL}) WHERE idBike IS NOT NULL AND unlock_date IS NOT NULL),
+moves AS (
+  SELECT ends AS away, lead(begins) OVER (
+    PARTITION BY idBike ORDER BY unlock_date NULLS FIRST, lock_date NULLS FIRST,
+    begins NULLS FIRST, ends NULLS FIRST) AS brought FROM trips)
+SELECT CAST(station AS VARCHAR) AS station, CAST(sum(a) AS BIGINT) AS carried_away,
+       CAST(sum(b) AS BIGINT) AS brought_in
+FROM (SELECT away AS station, 1 AS a, 0 AS b FROM moves WHERE away <> brought
+      UNION ALL SELECT brought, 0, 1 FROM moves WHERE away <> brought)
+GROUP BY 1
+"""

@@ -1,5 +1,4 @@
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +7,8 @@ from urbanpulse.operators import city as C
 from urbanpulse.operators import tables as TB
 from urbanpulse.plans import city as P
 from urbanpulse.plans import city_sql as S
+from urbanpulse.sources.releases import (NothingReleased, publish, released_tables,
+                                         start_release)
 
 from .compare import assert_same, duckdb_rows
 
@@ -120,29 +121,57 @@ def test_upsert_columns_sets_null_and_inserts(spark):
     assert got == {1: (None, "x"), 2: ("b", "y"), None: ("nul", "z"), 3: ("new", None)}
 
 
+MARTS = {"premises_complete", "licence_totals", "activity_mart", "nearby_premises",
+         "premises_by_area", "listings_by_area", "area_summary", "listing_stats",
+         "area_activity_summary", "most_reviewed_listings"}
+
+
+def _stored(spark, marts):
+    return {name: sorted(map(repr, table.collect()))
+            for name, table in released_tables(spark, marts).items()}
+
+
 def test_city_marts_rerun_changes_nothing(spark, tables_dir, tmp_path):
     marts = str(tmp_path / "marts")
     first = sorted(map(tuple, P.refresh_city_marts(spark, tables_dir, marts).collect()))
-    names = sorted(os.listdir(marts))
-    snap = {n: sorted(map(repr, spark.read.parquet(f"{marts}/{n}").collect())) for n in names}
+    stored = _stored(spark, marts)
     second = sorted(map(tuple, P.refresh_city_marts(spark, tables_dir, marts).collect()))
-    assert first == second and {"most_reviewed_listings", "area_activity_summary"} < set(names)
-    for n in names:
-        assert sorted(map(repr, spark.read.parquet(f"{marts}/{n}").collect())) == snap[n]
+    assert first == second and set(stored) == MARTS
+    assert _stored(spark, marts) == stored
     assert first == sorted(map(tuple, P.rank_neighbourhoods(spark, tables_dir).collect()))
 
 
 def test_city_marts_forget_a_vanished_district(spark, tables_dir, tmp_path):
-    less = str(tmp_path / "tables")
+    less, marts = str(tmp_path / "tables"), str(tmp_path / "old")
     for name in ("premises", "terraces", "licences", "activities", "listings"):
         table = spark.read.parquet(f"{tables_dir}/{name}.parquet")
         if "id_distrito_local" in table.columns:
             table = table.where("id_distrito_local <> 1")
         table.write.parquet(f"{less}/{name}.parquet")
-    P.refresh_city_marts(spark, tables_dir, str(tmp_path / "old"))
-    again = P.refresh_city_marts(spark, less, str(tmp_path / "old")).collect()
+    P.refresh_city_marts(spark, tables_dir, marts)
+    before = _stored(spark, marts)
+    again = P.refresh_city_marts(spark, less, marts).collect()
+    after = _stored(spark, marts)
     fresh = P.refresh_city_marts(spark, less, str(tmp_path / "new")).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, fresh))
+    assert after == _stored(spark, str(tmp_path / "new")) and after != before
+    for name in ("premises_complete", "nearby_premises", "activity_mart"):  # each as its job gives it
+        assert after[name] == sorted(map(repr, getattr(P, name)(spark, less).collect()))
+    assert {r.mart: r.rows for r in P.mart_sizes(spark, marts).collect()} == {
+        name: len(rows) for name, rows in after.items()}
+
+
+def test_a_failed_refresh_publishes_nothing(spark, tables_dir, tmp_path, monkeypatch):
+    marts = str(tmp_path / "marts")
+    with pytest.raises(NothingReleased):
+        released_tables(spark, marts)
+    release = start_release(spark, marts)
+    spark.range(3).write.parquet(f"{release}/numbers")
+    publish(spark, release)
+    monkeypatch.setattr(P.C, "listing_stats", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        P.refresh_city_marts(spark, tables_dir, marts)
+    assert [(n, t.count()) for n, t in released_tables(spark, marts).items()] == [("numbers", 3)]
 
 
 def test_graph_edges_point_at_vertices(spark, tables_dir):

@@ -16,6 +16,7 @@ CASES = [
     (P.adjust_flight_times, S.ADJUST_FLIGHT_TIMES_SQL),
     (P.classify_flights, S.CLASSIFY_FLIGHTS_SQL),
     (P.order_flights, S.ORDER_FLIGHTS_SQL),
+    (P.route_punctuality, S.ROUTE_PUNCTUALITY_SQL),
 ]
 
 

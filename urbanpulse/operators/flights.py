@@ -85,17 +85,12 @@ def _airport(id_field: int) -> Column:
     )
 
 
-def load_flights(lines: DataFrame, has_header: bool = True,
-                 sep: str = FIELD_SEPARATOR) -> tuple[DataFrame, DataFrame]:
-    """Typed flights and rejected lines (reason ``shape`` or ``type``).
-
-    A valid-shape line is typed when its airport ids are integers, its clock
-    times are real hhmm times and its delays are numbers; otherwise it is a
-    type reject (repeated header lines inside a file land there too).
-    """
+def _typed_lines(lines: DataFrame, has_header: bool, sep: str) -> DataFrame:
+    """Data lines with typed fields, ``is_valid`` (by shape), ``typed`` (all types fit) and the
+    number of fields."""
     shaped = with_shape(data_lines(lines, has_header), len(FLIGHT_FIELDS), sep)
     typed = shaped.select(
-        "file_name", "line_no", "value", "is_valid",
+        "file_name", "line_no", "value", "is_valid", F.size("__fields").alias("n_fields"),
         _field(1).alias("fl_date_raw"),
         _airport(2).alias("origin"),
         _airport(6).alias("dest"),
@@ -104,12 +99,23 @@ def load_flights(lines: DataFrame, has_header: bool = True,
         minute_from_hhmm(_field(12)).alias("arr_minute"),
         parse_number(_field(13)).alias("arr_delay"),
     )
-    types_ok = (F.col("origin.airport_id").isNotNull() & F.col("dest.airport_id").isNotNull()
-                & F.col("dep_minute").isNotNull() & F.col("arr_minute").isNotNull()
-                & F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
-    staged = typed.withColumn(
+    return typed.withColumn("typed", (
+        F.col("origin.airport_id").isNotNull() & F.col("dest.airport_id").isNotNull()
+        & F.col("dep_minute").isNotNull() & F.col("arr_minute").isNotNull()
+        & F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull()))
+
+
+def load_flights(lines: DataFrame, has_header: bool = True,
+                 sep: str = FIELD_SEPARATOR) -> tuple[DataFrame, DataFrame]:
+    """Typed flights and rejected lines (reason ``shape`` or ``type``).
+
+    A valid-shape line is typed when its airport ids are integers, its clock
+    times are real hhmm times and its delays are numbers; otherwise it is a
+    type reject (repeated header lines inside a file land there too).
+    """
+    staged = _typed_lines(lines, has_header, sep).withColumn(
         "__reason", F.when(~F.col("is_valid"), F.lit("shape"))
-        .when(~types_ok, F.lit("type")))
+        .when(~F.col("typed"), F.lit("type")))
     ok = F.col("__reason").isNull()
     flights = route(staged, ok, ["file_name", "line_no", "fl_date_raw", "origin", "dest",
                                  "dep_minute", "dep_delay", "arr_minute", "arr_delay"])
@@ -208,3 +214,26 @@ def write_split_report(report: DataFrame, out_dir: str) -> None:
     (report.repartitionByRange("origin_code", "delayed", "position")
      .sortWithinPartitions("origin_code", "delayed", "position")
      .write.mode("errorifexists").partitionBy("origin_code", "delayed").parquet(out_dir))
+
+
+def route_punctuality(lines: DataFrame, late_minutes: int = 15, has_header: bool = True,
+                      sep: str = FIELD_SEPARATOR) -> DataFrame:
+    """Per route: flights flown, those at least ``late_minutes`` late at either end, cancelled ones,
+    the late share and the mean arrival delay.
+
+    A cancelled flight's line ends after its destination, without times and delays. Both kinds of
+    lines are told apart in one pass. Lines equal in file and number count once.
+    """
+    flown = F.col("is_valid") & F.col("typed")
+    cancelled = F.col("n_fields") == len(FLIGHT_FIELDS) - 4
+    late = (F.col("dep_delay") >= late_minutes) | (F.col("arr_delay") >= late_minutes)
+    found = route(_typed_lines(lines, has_header, sep), flown | cancelled, [
+        "file_name", "line_no", F.col("origin.code").alias("origin_code"),
+        F.col("dest.code").alias("dest_code"), flown.alias("flown"),
+        (flown & late).alias("late"), F.when(flown, F.col("arr_delay")).alias("arr_delay")])
+    counted = found.dropDuplicates(["file_name", "line_no"]).groupBy("origin_code", "dest_code").agg(
+        F.count_if("flown").alias("flights"), F.count_if("late").alias("late"),
+        F.count_if(~F.col("flown")).alias("cancelled"), F.avg("arr_delay").alias("avg_arr_delay"))
+    return counted.select(
+        "origin_code", "dest_code", "flights", "late", "cancelled",
+        F.try_divide("late", "flights").alias("late_share"), "avg_arr_delay")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A monthly trip archive link: attachment uuid (lowercase hex 8-4-4-4-12), then
@@ -26,6 +26,11 @@ def extract_links(pages: DataFrame, pattern: str = ARCHIVE_LINK_PATTERN,
         F.regexp_extract("col", _PARTS, 2).try_cast("int").alias("month"))
 
 
+def archive_name(link: Column) -> Column:
+    """``trips_<year>_<month>_<MonthName>``, the name of a link's archive without its ending."""
+    return F.regexp_extract(link, r"/(trips_[0-9]+_[0-9]+_[A-Za-z]+)-csv\.aspx$", 1)
+
+
 def month_requests(spark: SparkSession, years, months=range(1, 13)) -> DataFrame:
     """A request table of every (year, month) pair."""
     rows = [(int(y), int(m)) for y in years for m in months]

@@ -189,24 +189,22 @@ def modal_stations(trips: DataFrame, address_col: str = "address_unlock") -> Dat
             .select(address_col, "trips"))
 
 
-def monthly_summary(trips: DataFrame, address_col: str = "address_unlock") -> DataFrame:
-    """Per calendar month: trips, hours, all most-used addresses and their trips summed.
+def usage_summary(trips: DataFrame, keys: list[str],
+                  address_col: str = "address_unlock") -> DataFrame:
+    """Per group of ``keys``: trips, hours, all most-used addresses and their trips summed.
 
-    Trips are first reduced to one row per (month, address) by a partial
-    aggregation; the month maximum is a window over that small table, and a
+    Trips are first reduced to one row per (group, address) by a partial
+    aggregation; the group's maximum is a window over that small table, and a
     second aggregation on the same key reuses its partitioning.
     """
     per_address = (
-        _dated(trips)
-        .groupBy(F.year("fecha").alias("year"), F.month("fecha").alias("month"),
-                 F.col(address_col).alias("__addr"))
+        trips.groupBy(*keys, F.col(address_col).alias("__addr"))
         .agg(F.count(F.lit(1)).alias("__n"), F.sum("trip_minutes").alias("__minutes"))
     )
-    month = Window.partitionBy("year", "month")
-    with_max = per_address.withColumn(
-        "__max", F.max(F.when(F.col("__addr").isNotNull(), F.col("__n"))).over(month))
+    with_max = per_address.withColumn("__max", F.max(
+        F.when(F.col("__addr").isNotNull(), F.col("__n"))).over(Window.partitionBy(*keys)))
     is_top = F.col("__addr").isNotNull() & (F.col("__n") == F.col("__max"))
-    return with_max.groupBy("year", "month").agg(
+    return with_max.groupBy(*keys).agg(
         F.sum("__n").cast("long").alias("total_uses"),
         (F.coalesce(F.sum("__minutes"), F.lit(0.0)) / F.lit(60.0)).alias("total_hours"),
         F.sort_array(F.collect_list(F.when(is_top, F.col("__addr")))).alias(
@@ -216,6 +214,12 @@ def monthly_summary(trips: DataFrame, address_col: str = "address_unlock") -> Da
     )
 
 
+def monthly_summary(trips: DataFrame, address_col: str = "address_unlock") -> DataFrame:
+    """``usage_summary`` per calendar month of the trip date."""
+    months = _dated(trips).withColumns({"year": F.year("fecha"), "month": F.month("fecha")})
+    return usage_summary(months, ["year", "month"], address_col)
+
+
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """Cleaned trips without repeats: equal bike, times and stations are one trip."""
     return trips.dropDuplicates(["idBike", "unlock_date", "lock_date", "station_unlock",

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.operators import city as C
 from urbanpulse.operators import tables as TB
+from urbanpulse.session import work_dir
+from urbanpulse.sources.releases import publish, released_tables, start_release
 from urbanpulse.sources.tables import read_table
 
 # As-of date of the standard city run.
@@ -143,13 +146,16 @@ def build_city_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_city_marts(spark: SparkSession, tables_dir: str, marts_dir: str,
                        as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
-    """The whole city job: every mart rebuilt under ``marts_dir``, replacing what was stored
-    there, and the neighbourhood ranking computed from the stored area summary. Marts that
-    build on others read those back instead of computing them again."""
+    """The whole city job: every mart rebuilt as a new release under ``marts_dir``, which replaces
+    the one before once all are written. Returns the neighbourhood ranking.
+
+    Marts that build on others read those back instead of computing them again.
+    """
+    release = start_release(spark, marts_dir)
+
     def write(name: str, df: DataFrame) -> DataFrame:
-        path = f"{marts_dir.rstrip('/')}/{name}"
-        TB.refresh_table(df, path)
-        return spark.read.schema(df.schema).parquet(path)
+        TB.refresh_table(df, f"{release}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{release}/{name}")
 
     premises = _t(spark, tables_dir, "premises")
     licences = _t(spark, tables_dir, "licences")
@@ -160,14 +166,22 @@ def refresh_city_marts(spark: SparkSession, tables_dir: str, marts_dir: str,
     listed = write("listings_by_area", C.listings_by_area(prepared))
     write("licence_totals", C.licence_totals(licences))
     write("activity_mart", C.activity_mart(_t(spark, tables_dir, "activities")))
-    write("area_activity_summary", area_activity_summary(spark, tables_dir))
-    write("nearby_premises", nearby_premises(spark, tables_dir))
-    write("most_reviewed_listings", most_reviewed_listings(spark, tables_dir))
+    write("area_activity_summary", C.area_activity_summary(complete))
+    nearby = write("nearby_premises", nearby_premises(spark, tables_dir))
+    write("most_reviewed_listings", C.most_reviewed_listings(prepared, nearby))
     write("listing_stats", C.listing_stats(prepared))
-    return C.rank_neighbourhoods(write("area_summary", C.area_summary(by_area, listed)))
+    summary = write("area_summary", C.area_summary(by_area, listed))
+    publish(spark, release)
+    return C.rank_neighbourhoods(summary)
+
+
+def mart_sizes(spark: SparkSession, marts_dir: str) -> DataFrame:
+    """(mart, rows) of every mart of the current release."""
+    counts = [table.agg(F.count("*").alias("rows")).select(F.lit(name).alias("mart"), "rows")
+              for name, table in released_tables(spark, marts_dir).items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def city_marts_refresh(spark: SparkSession, tables_dir: str,
                        marts_dir: str | None = None) -> DataFrame:
-    from urbanpulse.session import work_dir
     return refresh_city_marts(spark, tables_dir, marts_dir or work_dir(spark, "city-marts"))

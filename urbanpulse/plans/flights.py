@@ -47,6 +47,10 @@ def order_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.order_flights(structure_flights(spark, tables_dir))
 
 
+def route_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.route_punctuality(_lines(spark, tables_dir))
+
+
 def flights_load_split(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None,
                        origins=tuple(FL.DEFAULT_ORIGINS)) -> DataFrame:

@@ -108,3 +108,19 @@ d AS (SELECT file_name, line_no, fl_date_raw,
       FROM p)
 SELECT *, strftime(fl_date, '%d/%m/%Y') AS fl_date_text FROM d
 """
+
+ROUTE_PUNCTUALITY_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT file_name, line_no, o_code, d_code, dep_delay, arr_delay, true AS flown
+  FROM ({TYPED_LINES_SQL}) WHERE is_valid AND {_TYPES_OK}
+  UNION ALL
+  SELECT DISTINCT file_name, line_no, f[3], f[7], NULL, NULL, false
+  FROM ({SHAPED_LINES_SQL}) WHERE len(f) = 9)
+SELECT o_code AS origin_code, d_code AS dest_code, count(*) FILTER (flown) AS flights,
+       count(*) FILTER (dep_delay >= 15 OR arr_delay >= 15) AS late,
+       count(*) FILTER (NOT flown) AS cancelled,
+       count(*) FILTER (dep_delay >= 15 OR arr_delay >= 15) / nullif(count(*) FILTER (flown), 0)
+         AS late_share,
+       avg(arr_delay) AS avg_arr_delay
+FROM lines GROUP BY ALL
+"""

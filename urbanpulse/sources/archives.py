@@ -61,7 +61,7 @@ def _member_rows(columns: list[str], sep: str):
     return run
 
 
-def read_zipped_csv(spark: SparkSession, path_glob: str, columns: list[str],
+def read_zipped_csv(spark: SparkSession, path_glob: str | list[str], columns: list[str],
                     sep: str = ";") -> DataFrame:
     """Text columns ``columns`` (selected by header name, NULL when a member lacks
     one) of every CSV member of every archive matching ``path_glob``, plus

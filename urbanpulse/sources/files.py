@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from urbanpulse.sources.fs import exists, list_files
+from urbanpulse.sources.fs import exists, first_line, glob_data_files, list_files
 
 # Columns and types of the lodging listings file.
 LISTINGS_SCHEMA = (
@@ -63,3 +64,34 @@ def load_json_folder(spark: SparkSession, json_dir: str, raw_dir: str) -> DataFr
     counts = [spark.read.parquet(t).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(n).alias("table_name"), "rows") for n, t in loaded]
     return reduce(DataFrame.unionByName, counts)
+
+
+def read_csv_by_name(spark: SparkSession, folder: str, columns: list[str],
+                     sep: str = ",") -> DataFrame:
+    """Text columns ``columns`` of every ``.csv`` file in a folder, found by the names in each
+    file's own header, plus ``source_member``, the file's name.
+
+    Spark binds CSV columns by position, so files are read together only if their headers agree.
+    Columns that a file lacks are NULL. Fields may be quoted and hold separators, doubled quotes
+    and line breaks. A folder named like a file, as Spark writes it, counts as that file.
+    """
+    headers: dict[tuple, list[str]] = {}
+    for entry in list_files(spark, folder, ".csv", include_folders=True):
+        parts = glob_data_files(spark, entry)
+        if parts:
+            names = next(csv.reader([first_line(spark, parts[0])], delimiter=sep), [])
+            headers.setdefault(tuple(x.strip() for x in names), []).append(entry)
+    member = F.regexp_extract("_metadata.file_path", r"/([^/]+\.csv)(?:/[^/]*)?$", 1)
+    tables = []
+    for header, entries in headers.items():
+        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(header))])
+        rows = spark.read.schema(schema).options(
+            header=True, enforceSchema=True, multiLine=True, sep=sep, quote='"', escape='"').csv(entries)
+        found = [F.col(f"c{header.index(c)}") if c in header else F.lit(None).cast("string")
+                 for c in columns]
+        tables.append(rows.select(*(x.alias(c) for x, c in zip(found, columns)),
+                                  member.alias("source_member")))
+    if not tables:
+        return spark.createDataFrame([], StructType(
+            [StructField(c, StringType()) for c in (*columns, "source_member")]))
+    return reduce(DataFrame.union, tables)

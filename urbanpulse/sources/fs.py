@@ -41,3 +41,22 @@ def glob_data_files(spark: SparkSession, pattern: str) -> list[str]:
             if f.isFile() and not name.startswith((".", "_")):
                 out.append(str(f.getPath().toString()))
     return sorted(out)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, without a byte-order mark; only that is read."""
+    p, fs = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    return (line or "").lstrip("\ufeff").rstrip("\r")
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Creates an empty file."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()

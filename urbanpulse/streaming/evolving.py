@@ -1,41 +1,31 @@
 """CSV ingestion whose headers gain columns over time.
 
-A running stream has a fixed schema, so the schema is settled before each
-run: the header of every landed file is read (one line per file), the schema
-of each distinct header is inferred from its files, and the stored schema is
-widened with new columns (never narrowed), hints applied, and saved under the
-dataset's ``_schema`` folder. The stream then restarts on the same checkpoint
-with the wider schema. CSV binds columns by position, so every header must be
-a prefix of the stored column list; a file that reorders columns is refused
-rather than silently misread. Files with fewer columns read with NULLs.
+CSV binds columns by position, so a file may only be read with a schema that was made for its own
+header. The stream therefore carries file names, not rows: for exactly the files of a micro-batch,
+and no file that lands meanwhile, the headers are read, the dataset's stored schema is widened by
+columns it lacks (never narrowed) and saved under its ``_schema`` folder, and each file is read
+with the part of it that its header names. Columns a file lacks are NULL.
+
+Every header must be a prefix of the dataset's columns. A file that names them in another order is
+refused: its name and header go to the ``_refused`` folder, and its rows nowhere. Each micro-batch
+has a folder of its own, so one that is repeated after a failure replaces what it had written.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from urbanpulse.sources.fs import exists, glob_data_files
+from urbanpulse.sources.fs import exists, first_line
 from urbanpulse.streaming import bronze as B
 
 
-class HeaderMismatch(ValueError):
-    """A landed file's header is not a prefix of the dataset's columns."""
-
-
-def _read_first_line(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return (line or "").lstrip("\ufeff").rstrip("\r")
+#: Files of one micro-batch; their names and first lines pass through the driver.
+FILES_PER_BATCH = 1000
+BATCH_COLUMN = "ingest_batch"
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -57,32 +47,31 @@ def schema_path(bronze_path: str, dataset: dict) -> str:
     return f"{B.dataset_path(bronze_path, dataset)}/_schema/schema.json"
 
 
-def landed_headers(spark: SparkSession, landing: str, sep: str) -> dict[tuple, list[str]]:
-    """Distinct headers of the landed data files and the files carrying each."""
+def headers_of(spark: SparkSession, files: list[str], sep: str) -> dict[tuple, list[str]]:
+    """Distinct headers of the files and the files carrying each."""
     groups: dict[tuple, list[str]] = {}
-    for path in glob_data_files(spark, landing):
-        header = tuple(_read_first_line(spark, path).split(sep))
-        groups.setdefault(header, []).append(path)
+    for path in files:
+        groups.setdefault(tuple(first_line(spark, path).split(sep)), []).append(path)
     return groups
 
 
 def widen_schema(stored: T.StructType | None, headers: dict[tuple, list[str]],
-                 infer) -> T.StructType:
-    """Stored schema plus new columns, in header order; raises HeaderMismatch when a
-    header is not a prefix of the widened column list."""
+                 infer) -> tuple[T.StructType, list[tuple]]:
+    """The stored schema plus new columns, in header order, and the headers that do not fit it.
+
+    ``infer`` gives the schema of some files. Shorter headers come first, so of two that disagree
+    the longer one is refused.
+    """
     fields = list(stored.fields) if stored is not None else []
-    names = [f.name for f in fields]
-    for header in sorted(headers, key=len):
-        inferred = None
-        for i, col in enumerate(header):
-            if i < len(names):
-                if names[i] != col:
-                    raise HeaderMismatch(f"header {list(header)} does not extend {names}")
-                continue
-            inferred = inferred or infer(headers[header])
-            fields.append(T.StructField(col, inferred[col].dataType, True))
-            names.append(col)
-    return T.StructType(fields)
+    refused = []
+    for header in sorted(headers, key=lambda x: (len(x), x)):
+        names = [f.name for f in fields]
+        if list(header[:len(names)]) != names[:len(header)] or len(set(header)) < len(header):
+            refused.append(header)
+        elif len(header) > len(names):
+            inferred = infer(headers[header])
+            fields += [T.StructField(c, inferred[c].dataType, True) for c in header[len(names):]]
+    return T.StructType(fields), refused
 
 
 def apply_hints(schema: T.StructType, hints: dict[str, str]) -> T.StructType:
@@ -91,40 +80,59 @@ def apply_hints(schema: T.StructType, hints: dict[str, str]) -> T.StructType:
         if f.name in hints else f for f in schema.fields])
 
 
-def settle_schema(spark: SparkSession, dataset: dict, bronze_path: str) -> T.StructType:
-    """Infers, widens, hints and stores the dataset's schema before a run."""
-    options = dict(dataset.get("options", {}))
-    sep = options.get("sep", ",")
-    headers = landed_headers(spark, dataset["landing_path"], sep)
-    if not headers:
-        raise FileNotFoundError(f"no landed files under {dataset['landing_path']}")
+def land_files(spark: SparkSession, files: list[str], dataset: dict, bronze_path: str,
+               batch_id: int) -> None:
+    """Writes the rows of one micro-batch's files and notes the files it refuses."""
+    options = dict(dataset.get("options", {}), header="true")
     path = schema_path(bronze_path, dataset)
     stored = (T.StructType.fromJson(json.loads(_read_text(spark, path)))
               if exists(spark, path) else None)
-
-    def infer(files):
-        return (spark.read.option("header", True).option("sep", sep)
-                .option("inferSchema", True).csv(files).schema)
-
-    widened = apply_hints(widen_schema(stored, headers, infer),
-                          dataset.get("schema_hints", {}))
-    if stored is None or widened != stored:
-        _write_text(spark, path, widened.json())
-    return widened
+    headers = headers_of(spark, files, options.get("sep", ","))
+    schema, refused = widen_schema(stored, headers, lambda some: spark.read.options(
+        **options, inferSchema="true").csv(some).schema)
+    schema = apply_hints(schema, dataset.get("schema_hints", {}))
+    if schema != stored and schema.fields:
+        _write_text(spark, path, schema.json())
+    target = B.dataset_path(bronze_path, dataset)
+    accepted = [spark.read.options(**options).schema(T.StructType(schema.fields[:len(header)]))
+                .csv(some) for header, some in headers.items() if header not in refused]
+    if accepted:
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                      [B.sanitize_columns(B.add_lineage(x)) for x in accepted])
+        rows.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+    if refused:
+        rows = [(file, list(header)) for header in refused for file in headers[header]]
+        (spark.createDataFrame(rows, "source_file string, header array<string>")
+         .write.mode("overwrite").parquet(f"{target}/_refused/{BATCH_COLUMN}={batch_id}"))
 
 
 def ingest_evolving(spark: SparkSession, dataset: dict, bronze_path: str):
-    """One run of an evolving CSV dataset: settle the schema, then stream with it on
-    the dataset's checkpoint. Returns the query handle (awaited when planned)."""
-    schema = settle_schema(spark, dataset, bronze_path)
-    ds = dict(dataset, schema=schema, format="csv",
-              options=dict(dataset.get("options", {}), header="true"))
-    q = B.ingest_dataset(spark, ds, bronze_path)
-    if ds.get("mode", "planned") != "continuous":
-        q.awaitTermination()
-    return q
+    """One run of an evolving CSV dataset on its checkpoint. Returns the query handle (awaited
+    when planned)."""
+    # Contents are not read where only paths are asked for.
+    names = (spark.readStream.format("binaryFile").option("maxFilesPerTrigger", FILES_PER_BATCH)
+             .schema("path string, modificationTime timestamp, length long, content binary")
+             .load(dataset["landing_path"]).select("path"))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_files(spark, [r.path for r in batch.collect()], dataset, bronze_path, batch_id)
+
+    continuous = dataset.get("mode", "planned") == "continuous"
+    trigger = ({"processingTime": dataset.get("trigger_interval", B.DEFAULT_TRIGGER_INTERVAL)}
+               if continuous else {"availableNow": True})
+    query = (names.writeStream.foreachBatch(land).trigger(**trigger)
+             .option("checkpointLocation", B.checkpoint_path(bronze_path, dataset))
+             .queryName(f"bronze_{dataset['datasource']}_{dataset['dataset']}").start())
+    if not continuous:
+        query.awaitTermination()
+    return query
 
 
 def read_evolving(spark: SparkSession, bronze_path: str, dataset: dict) -> DataFrame:
     """The bronze table of an evolving dataset, read with merged schemas."""
-    return B.read_bronze(spark, bronze_path, dataset, merge_schema=True)
+    return B.read_bronze(spark, bronze_path, dataset, merge_schema=True).drop(BATCH_COLUMN)
+
+
+def refused_files(spark: SparkSession, bronze_path: str, dataset: dict) -> DataFrame:
+    """(source_file, header) of the files that were refused; there must have been one."""
+    return spark.read.parquet(f"{B.dataset_path(bronze_path, dataset)}/_refused").drop(BATCH_COLUMN)

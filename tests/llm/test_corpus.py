@@ -3,10 +3,12 @@
 All texts, credentials and chat turns here are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from urbanpulse.llm import (decontamination, group_join, host_rules, packing, quality_trees,
+from urbanpulse.llm import (decontamination, group_join, host_rules, jobs, packing, quality_trees,
                             reply_trees, secret_scan, shard_table, token_planes, toxicity)
 from urbanpulse.llm.components import connected_components
 from urbanpulse.llm.encoding import PieceEncoder, piece_encoder
@@ -119,6 +121,14 @@ def test_token_checksums(spark, docs, texts, empty):
 def test_packing(docs, texts, empty):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, capacity=256).collect()
+    encode = Tokenizer.from_file(path).encode
+    want = {}
+    for i, text in enumerate(texts):
+        ids = encode(text or "", add_special_tokens=False).ids + [0]
+        want |= {(i, at // 256): (at, len(ids[at:at + 256]),
+                                  zlib.crc32(np.array(ids[at:at + 256], "<u4").tobytes()))
+                 for at in range(0, len(ids), 256)}
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows} == want
     filled = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled.get(r.sequence_id, 0)
@@ -268,6 +278,67 @@ def test_host_rules(spark, empty):
     assert host_rules.judge_documents(empty).count() == 0
 
 
+def test_rule_counts_equal_a_plain_count(spark, texts):
+    rng = random.Random(9)
+    texts = [*texts, "a b\n a b \n\n \na b\x0bc", *("".join(rng.choices(
+        ["one", "two", " ", " ", "\n", "\t", "#", "é", "日", "|", "\xa0"], k=rng.randrange(200)))
+        for _ in range(60))]
+    want = []
+    for text in texts:
+        found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(found[i:i + 5]) for i in range(len(found) - 4)]
+        counts = Counter(windows)
+        again = {i + k for i, x in enumerate(windows) if counts[x] > 1 for k in range(5)}
+        want.append((len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text or "")),
+                     len(lines) - len(set(lines)), len(again),
+                     len(found) < 10 or 100 * len(again) > 20 * len(found)))
+    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    got = host_rules.judge_documents(docs).orderBy("doc_id").collect()
+    assert [(r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed)
+            for r in got] == want
+
+
+def test_conversation_digests(spark):
+    """Digests against texts joined by hand; the turns are made up."""
+    rows = [(1, 2, "assistant", "b </s>"), (1, 0, "user", None), (1, 1, "assistant", "a\n\\<|x|>"),
+            (2, 5, "system", ""), (2, 7, "user", "é[INST]")]
+    got = jobs.conversation_digests(spark.createDataFrame(
+        rows, "conv_id long, turn int, role string, text string")).orderBy("conv_id").collect()
+    for r in got:
+        turns = [(role, text or "") for c, _, role, text in sorted(rows, key=lambda x: x[:2])
+                 if c == r.conv_id]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(turns), len(learned))
+        assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+        assert r.turns_sha256 == hashlib.sha256("".join(
+            f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+
+
+def test_secret_digests(spark):
+    """Base spans against patterns applied one by one; all credentials are made up."""
+    rng = random.Random(4)
+    bits = ["token = ", "API_KEY:'", "secret", "password=", "passwd", ":", "AKIA", "ABCDEF0123456789",
+            "deadbeef01", "0123456789abcdef", " ", "\n", "é", "Zz9/+_.=-", "\"", "apikey: "]
+    texts = [None, "", *("".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(300))]
+    folder = work_dir(spark, "secret-tables")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        f"{folder}/documents.parquet")
+    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
+                        r"([A-Za-z0-9+/_.=-]+)")
+    for r in jobs.secret_findings(spark, folder).collect():
+        text = texts[r.doc_id] or ""
+        found = [[m for m in assign.finditer(text) if len(m[2]) >= 12],
+                 [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
+                 [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(map(len, found))
+        spans = sorted((m.start(), k, m.end()) for k, part in enumerate(found) for m in part)
+        listed = ",".join(f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, k, b in spans)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(r.spans.split(","))
+
+
 @pytest.mark.parametrize("score, column", [(toxicity.score_toxicity, "toxic"),
                                            (quality_trees.score_quality, "quality")])
 def test_classifiers_on_held_out_rows(spark, empty, score, column):

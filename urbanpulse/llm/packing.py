@@ -5,7 +5,8 @@ sequence. So the plan is made from counts by length and stays small for any corp
 lengths are cut into groups of equal cardinality and rounded up to the largest of their group;
 for these few sizes the fullest combinations are chosen, each used as often as it can; the real
 pieces take the places of the rounded ones; small pieces then go where they fit best.
-A plan that puts all pieces where they fit best, without groups, is used where it is shorter.
+Finer groups waste less by rounding, coarser ones fill sequences more evenly; the shortest of some
+such plans is used.
 Each piece finds its place by its length and its number among the pieces of that length.
 """
 
@@ -52,9 +53,9 @@ def _fullest(sizes: list[int], counts: list[int], room: int) -> dict[int, int]:
 
 
 def best_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
-    """The shortest of some plans: coarse and fine rounding, and best fit for all pieces."""
+    """The shortest of some plans with coarse to fine groups."""
     plans = [packing_plan(counts, capacity, groups, small)
-             for groups, small in ((96, 1 / 8), (384, 1 / 8), (96, 1.0))]
+             for groups, small in ((384, 1 / 8), (768, 1 / 4), (1024, 1 / 3))]
     return min(plans, key=lambda x: x[1])[0]
 
 
@@ -62,9 +63,9 @@ def packing_plan(counts: dict[int, int], capacity: int, groups: int = 96,
                  small: float = 1 / 8) -> tuple[np.ndarray, int]:
     """Places for ``counts[length]`` pieces of each length.
 
-    Returns the number of sequences, after rows (length, first, stack, sequence, offset): the pieces of ``length`` numbered from
-    ``first`` on (up to the next row's) fill consecutive sequences, ``stack`` in each, from
-    ``offset`` on. ``groups`` is the number of rounded sizes, ``small`` the share of a sequence up
+    Returns the number of sequences, after rows (length, first, stack, sequence, offset): the pieces
+    of ``length`` numbered from ``first`` on (up to the next row's) fill consecutive sequences,
+    ``stack`` in each, from ``offset`` on. ``groups`` is the number of rounded sizes, ``small`` the share of a sequence up
     to which pieces are not rounded.
     """
     used = dict.fromkeys(counts, 0)

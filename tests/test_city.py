@@ -181,3 +181,34 @@ def test_graph_edges_point_at_vertices(spark, tables_dir):
     for end in ("src", "dst"):
         assert edges.join(ids, F.col(end) == F.col("vid"), "left_anti").count() == 0
     assert g.where("element = 'vertex'").groupBy("id").count().where("count > 1").count() == 0
+
+
+def _records(table, key, fields):
+    """Sorted tuples of the chosen fields per key, NULL first."""
+    found = {}
+    for r in table.collect():
+        found.setdefault(r[key], []).append(tuple(r[f] for f in fields))
+    order = lambda x: [(v is not None, v) for v in x]
+    return {k: sorted(v, key=order) for k, v in found.items()}
+
+
+def test_nested_records_and_their_projection(spark, odd_dir):
+    for table, job, column, fields in (
+            ("activities", P.activities_by_premises, "actividades", C.ACTIVITY_FIELDS),
+            ("licences", P.licences_by_premises, "licencias", C.LICENCE_FIELDS)):
+        want = _records(spark.read.parquet(f"{odd_dir}/{table}.parquet"), "id_local", fields)
+        got = {r.id_local: [tuple(x) for x in r[column]] for r in job(spark, odd_dir).collect()}
+        assert got == want
+    complete = {r.id_local: r for r in P.premises_complete(spark, odd_dir).collect()}
+    for r in P.project_nested(spark, odd_dir).collect():
+        whole = complete[r.id_local]
+        assert [tuple(x) for x in r.terrazas] == [
+            (x.nom_terraza, x.mesas_es, x.sillas_es) for x in whole.terraza_info]
+        assert (r.licencias and [tuple(x) for x in r.licencias]) == (whole.licencias and [
+            (x.id_tipo_situacion_licencia, x.Fecha_Dec_Lic) for x in whole.licencias])
+
+
+def test_area_counts_collect_no_terrace_records(spark, tables_dir):
+    for job in (P.area_summary, P.premises_by_area, P.update_opening_hours):
+        plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "nom_terraza" not in plan and "collect_list(struct" not in plan

@@ -101,10 +101,18 @@ def has_terrace(c: str = "terraza_info") -> Column:
     return F.coalesce(F.size(F.col(c)) > 0, F.lit(False))
 
 
+def flag_terraces(premises: DataFrame, terraces: DataFrame) -> DataFrame:
+    """Premises with ``has_terrace``; of the terraces only their premises' ids are read."""
+    ids = terraces.select("id_local").distinct().withColumn("has_terrace", F.lit(True))
+    return premises.join(ids, "id_local", "left").withColumn(
+        "has_terrace", F.coalesce("has_terrace", F.lit(False)))
+
+
 def update_opening_hours(premises: DataFrame, neighbourhood: int = 203,
                          opening: str = "03:00:00", closing: str = "07:00:00") -> DataFrame:
-    """Sets opening and closing hours of premises with a terrace in one neighbourhood."""
-    cond = (F.col("id_barrio_local") == neighbourhood) & has_terrace()
+    """Sets opening and closing hours of premises with a terrace (``has_terrace``) in one
+    neighbourhood."""
+    cond = (F.col("id_barrio_local") == neighbourhood) & F.col("has_terrace")
     return update_where(premises, cond, {"hora_apertura1": opening, "hora_cierre2": closing})
 
 
@@ -288,10 +296,9 @@ def listing_stats(prepared: DataFrame) -> DataFrame:
         mean("beds").alias("avg_beds"))
 
 
-def most_reviewed_listings(prepared: DataFrame, nearby: DataFrame,
-                           p: float = REVIEW_PERCENTILE) -> DataFrame:
+def most_reviewed(prepared: DataFrame, p: float = REVIEW_PERCENTILE) -> DataFrame:
     """Listings at or above their area's exact ``p`` percentile of review counts
-    (linear interpolation), with their nearby premises."""
+    (linear interpolation), with that ``threshold``."""
     # Spark's exact percentile keeps one count per distinct value, so memory is
     # bounded by distinct review counts, not by listings. Its interpolation is
     # done in binary floating point (10 + 0.2 * 90 gives 28.000000000000014);
@@ -300,9 +307,14 @@ def most_reviewed_listings(prepared: DataFrame, nearby: DataFrame,
                   .groupBy("district", "neighbourhood")
                   .agg(F.round(F.percentile(F.col("number_of_reviews").cast("double"), p), 9)
                        .alias("threshold")))
-    picked = prepared.join(thresholds, ["district", "neighbourhood"], "inner").where(
+    return prepared.join(thresholds, ["district", "neighbourhood"], "inner").where(
         F.col("number_of_reviews") >= F.col("threshold"))
-    return picked.join(nearby, "id", "left").select(
+
+
+def most_reviewed_listings(prepared: DataFrame, nearby: DataFrame,
+                           p: float = REVIEW_PERCENTILE) -> DataFrame:
+    """The ``most_reviewed`` listings with their nearby premises."""
+    return most_reviewed(prepared, p).join(nearby, "id", "left").select(
         "id", "district", "neighbourhood", "number_of_reviews", "threshold",
         F.coalesce("nearby", F.array().cast("array<bigint>")).alias("nearby"))
 
@@ -320,13 +332,13 @@ def neighbourhoods_lacking(prepared: DataFrame, column: str) -> DataFrame:
 
 # --- area rollups --------------------------------------------------------------------
 
-def premises_by_area(complete: DataFrame, recent: DataFrame) -> DataFrame:
-    """Per (trimmed district, trimmed neighbourhood): premises, terraces, recently
+def premises_by_area(premises: DataFrame, recent: DataFrame) -> DataFrame:
+    """``premises`` has ``has_terrace``. Per (trimmed district, trimmed neighbourhood): premises, terraces, recently
     licensed premises and terraces, district totals and premises ids."""
-    rows = complete.join(recent, "id_local", "left").select(
+    rows = premises.join(recent, "id_local", "left").select(
         F.trim("desc_distrito_local").alias("district"),
         F.trim("desc_barrio_local").alias("neighbourhood"),
-        "id_local", has_terrace().alias("__t"),
+        "id_local", F.col("has_terrace").alias("__t"),
         F.coalesce("recent", F.lit(False)).alias("__r"))
     per = rows.groupBy("district", "neighbourhood").agg(
         F.count(F.lit(1)).alias("premises"),

@@ -48,8 +48,12 @@ def nearby_premises(spark: SparkSession, tables_dir: str) -> DataFrame:
                              C.geolocate(_t(spark, tables_dir, "activities")))
 
 
+def _flagged_premises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.flag_terraces(_t(spark, tables_dir, "premises"), _t(spark, tables_dir, "terraces"))
+
+
 def update_opening_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.update_opening_hours(premises_complete(spark, tables_dir)).select(
+    return C.update_opening_hours(_flagged_premises(spark, tables_dir)).select(
         "id_local", "id_barrio_local", "hora_apertura1", "hora_cierre2")
 
 
@@ -61,7 +65,7 @@ def flag_recent_licence(spark: SparkSession, tables_dir: str,
 
 def premises_by_area(spark: SparkSession, tables_dir: str,
                      as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
-    return C.premises_by_area(premises_complete(spark, tables_dir),
+    return C.premises_by_area(_flagged_premises(spark, tables_dir),
                               flag_recent_licence(spark, tables_dir, as_of))
 
 
@@ -109,8 +113,11 @@ def area_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_reviewed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.most_reviewed_listings(prepared_listings(spark, tables_dir),
-                                    nearby_premises(spark, tables_dir))
+    # The search for premises starts from the few listings that are kept.
+    prepared = prepared_listings(spark, tables_dir)
+    nearby = C.nearby_premises(C.most_reviewed(prepared),
+                               C.geolocate(_t(spark, tables_dir, "activities")))
+    return C.most_reviewed_listings(prepared, nearby)
 
 
 def listings_above_price(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +169,8 @@ def refresh_city_marts(spark: SparkSession, tables_dir: str, marts_dir: str,
     prepared = prepared_listings(spark, tables_dir)
     complete = write("premises_complete", premises_complete(spark, tables_dir))
     recent = C.flag_recent_licence(premises, licences, as_of)
-    by_area = write("premises_by_area", C.premises_by_area(complete, recent))
+    by_area = write("premises_by_area", C.premises_by_area(
+        complete.withColumn("has_terrace", C.has_terrace()), recent))
     listed = write("listings_by_area", C.listings_by_area(prepared))
     write("licence_totals", C.licence_totals(licences))
     write("activity_mart", C.activity_mart(_t(spark, tables_dir, "activities")))

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +213,52 @@ def test_area_counts_collect_no_terrace_records(spark, tables_dir):
     for job in (P.area_summary, P.premises_by_area, P.update_opening_hours):
         plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
         assert "nom_terraza" not in plan and "collect_list(struct" not in plan
+
+
+def _null_first(value):
+    """A sort key in which NULL comes before everything, also inside records."""
+    if isinstance(value, tuple | list):
+        return (1, [_null_first(v) for v in value])
+    return (value is not None, value if value is not None else 0)
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_activity_mart_equals_a_plain_count(spark, request, which):
+    folder = request.getfixturevalue(which)
+    cells = {}
+    for r in spark.read.parquet(f"{folder}/activities.parquet").collect():
+        activity = tuple(r[f] for f in C.ACTIVITY_FIELDS)
+        cell = (r.id_distrito_local, r.id_barrio_local)
+        cells.setdefault(activity, {}).setdefault(cell, []).append(r.id_local)
+    want = {}
+    for activity, found in cells.items():
+        top = min(found, key=lambda c: (-len(found[c]), c))
+        districts = Counter()
+        for (d, _), ids in found.items():
+            districts[d] += len(ids)
+        district = min(districts, key=lambda d: (-districts[d], d))
+        want[activity] = (sum(districts.values()), *top, len(found[top]), district,
+                          districts[district],
+                          [(*c, len(found[c]), sorted(found[c])) for c in sorted(found)])
+    got = {tuple(r[:6]): (*r[6:12], [tuple(c) for c in r.cells])
+           for r in P.activity_mart(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_area_activity_summary_equals_a_plain_count(spark, request, which):
+    folder = request.getfixturevalue(which)
+    areas = {}
+    for r in P.premises_complete(spark, folder).collect():
+        combination = r.actividades and tuple(map(tuple, r.actividades))
+        areas.setdefault((r.id_distrito_local, r.id_barrio_local), []).append(
+            (combination, len(r.terraza_info) > 0))
+    want = {}
+    for area, rows in areas.items():
+        counts = Counter(x for x, _ in rows)
+        top = min(counts, key=lambda x: (-counts[x], _null_first(x)))
+        want[area] = (top, counts[top], sum(t for x, t in rows if x == top), len(rows),
+                      sum(t for _, t in rows))
+    got = {(r[0], r[1]): (r[4] and tuple(map(tuple, r[4])), *r[5:])
+           for r in P.area_activity_summary(spark, folder).collect()}
+    assert got == want

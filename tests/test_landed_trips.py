@@ -9,6 +9,7 @@ import zipfile
 
 from urbanpulse.plans import trips as P
 from urbanpulse.session import work_dir
+from urbanpulse.streaming import bronze as B
 from urbanpulse.streaming import evolving as EV
 
 
@@ -88,3 +89,23 @@ def test_a_file_that_lands_during_a_batch_waits_for_its_own(spark, monkeypatch):
     got = EV.read_evolving(spark, f"{root}/bronze", dataset).collect()
     assert [(r.a, r.b) for r in got] == [(1, 2)]
     assert EV.refused_files(spark, f"{root}/bronze", dataset).count() == 1
+
+
+def test_datasets_are_ingested_together_and_partitioned_by_day(spark):
+    root = work_dir(spark, "datasets")
+    put(f"{root}/a", "1.csv", "x,y z\n1,2\n3,4\n")
+    put(f"{root}/b", "1.csv", "5\n")
+    day = B.run_date(spark)
+    common = {"source": "files", "format": "csv", "datasource": "d"}
+    datasets = [
+        common | {"dataset": "a", "landing_path": f"{root}/a", "schema": "x int, `y z` int",
+                  "options": {"header": "true"}, "incremental": True},
+        common | {"dataset": "b", "landing_path": f"{root}/b", "schema": "n int"}]
+    for rows in ([(1, 2), (3, 4)], [(1, 2), (3, 4), (6, 7)]):
+        B.ingest_datasets(spark, datasets, f"{root}/bronze")
+        first, second = (B.read_bronze(spark, f"{root}/bronze", x) for x in datasets)
+        assert sorted((r.x, r.y_z) for r in first.collect()) == rows
+        assert [r.n for r in second.collect()] == [5]
+        assert {(r.year, r.month, r.day) for r in first.collect()} <= {
+            (d.year, d.month, d.day) for d in (day, B.run_date(spark))}
+        put(f"{root}/a", "2.csv", "x,y z\n6,7\n")

@@ -9,8 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import (alignment, decontamination, group_join, host_rules, packing, quality_trees, repeats,
-                            reply_trees, secret_scan, shard_table, token_planes, toxicity, whitening)
+from urbanpulse.llm import (alignment, decontamination, group_join, host_rules, packing,
+                            quality_trees, repeats, reply_trees, secret_scan, shard_table,
+                            token_planes, toxicity, whitening)
 from urbanpulse.llm.storage import stored
 from urbanpulse.session import work_dir
 from urbanpulse.sources.tables import read_table

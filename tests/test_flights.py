@@ -17,6 +17,7 @@ CASES = [
     (P.classify_flights, S.CLASSIFY_FLIGHTS_SQL),
     (P.order_flights, S.ORDER_FLIGHTS_SQL),
     (P.route_punctuality, S.ROUTE_PUNCTUALITY_SQL),
+    (P.missed_connections, S.MISSED_CONNECTIONS_SQL),
 ]
 
 

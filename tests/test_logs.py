@@ -14,6 +14,7 @@ CASES = [
     (P.hits_per_hour, S.HITS_PER_HOUR_SQL),
     (P.hits_per_hour_dash_referrer, S.HITS_PER_HOUR_DASH_REFERRER_SQL),
     (P.visitor_sessions, S.VISITOR_SESSIONS_SQL),
+    (P.page_transitions, S.PAGE_TRANSITIONS_SQL),
 ]
 
 
@@ -81,3 +82,22 @@ def test_sessions_follow_instants_not_wall_times(spark):
 def test_only_wanted_columns_are_parsed(spark, tables_dir):
     plan = P.hits_per_hour(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "referrer" not in plan and "page" not in plan and "status" not in plan
+
+
+def test_visits_do_not_depend_on_the_time_zone_of_the_session(spark):
+    # Made-up requests at 01:55, 02:05, 02:35 and 03:06 in UTC; Madrid's clocks have no 02:05 then.
+    times = ["01:55:00", "02:05:00", "02:35:00", "03:06:00"]
+    rows = [("192.0.2.1", f"/{i}", f"2024-03-31 {t}", "+0000", "a", i) for i, t in enumerate(times)]
+    requests = spark.createDataFrame(
+        rows, "ip string, page string, t string, utc_offset string, file_name string, line_no int"
+    ).withColumn("local_ts", F.col("t").cast("timestamp_ntz"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        sessions = {r.session: r.requests for r in L.visitor_sessions(requests).collect()}
+        pairs = {(r.from_page, r.to_page) for r in L.page_transitions(requests).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sessions == {1: 3, 2: 1}
+    assert pairs == {(None, "/0"), ("/0", "/1"), ("/1", "/2"), ("/2", None), (None, "/3"),
+                     ("/3", None)}

@@ -19,6 +19,7 @@ CASES = [
     (P.top_unlock_stations, S.TOP_UNLOCK_STATIONS_SQL),
     (P.modal_unlock_stations, S.MODAL_UNLOCK_STATIONS_SQL),
     (P.bike_relocations, S.BIKE_RELOCATIONS_SQL),
+    (P.station_bikes_needed, S.STATION_BIKES_NEEDED_SQL),
 ]
 
 

@@ -54,3 +54,9 @@ def minute_to_hhmm(minute: Column) -> Column:
     """'HH:MM', zero-padded; NULL for NULL."""
     return F.when(minute.isNotNull(),
                   F.format_string("%02d:%02d", (minute / 60).cast("int"), minute % 60))
+
+
+def minute_number(moment: Column) -> Column:
+    """Minutes from 1970 to a wall time, in no time zone, seconds cut off."""
+    return (F.unix_date(moment.cast("date")) * MINUTES_PER_DAY + F.hour(moment) * 60
+            + F.minute(moment))

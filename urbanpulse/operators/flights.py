@@ -237,3 +237,51 @@ def route_punctuality(lines: DataFrame, late_minutes: int = 15, has_header: bool
     return counted.select(
         "origin_code", "dest_code", "flights", "late", "cancelled",
         F.try_divide("late", "flights").alias("late_share"), "avg_arr_delay")
+
+
+def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 240) -> DataFrame:
+    """Per airport: planned changes between two flights, how many are missed by delays, their share.
+
+    A change leaves ``shortest`` to ``longest`` minutes after the planned arrival and does not lead
+    back to where the first flight came from. It is missed if the second flight really leaves before
+    the first one really lands. Flights without a date are left out; those equal in file and number
+    count once.
+
+    Changes are counted, not listed: flights alike in planned and real time are one row with a
+    number, and the changes that lead back are counted apart and subtracted.
+    """
+    dep = adjusted_minute(F.col("dep_minute"), F.col("dep_delay"))
+    arr = adjusted_minute(F.col("arr_minute"), F.col("arr_delay"))
+    midnight = F.unix_date(flight_date(F.col("fl_date_raw"))) * MINUTES_PER_DAY
+    planned = flights.dropDuplicates(["file_name", "line_no"]).select(
+        F.col("origin.airport_id").alias("origin"), F.col("dest.airport_id").alias("dest"),
+        (midnight + dep).alias("leaves"), F.floor(F.col("dep_delay") + 0.5).alias("dep_late"),
+        (midnight + arr + F.when(arr < dep, MINUTES_PER_DAY).otherwise(0)).alias("lands"),
+        F.floor(F.col("arr_delay") + 0.5).alias("arr_late")).where("leaves IS NOT NULL")
+    span = longest - shortest + 1
+
+    def changes(keys: list[str], sign: int) -> DataFrame:
+        """Pairs by slices of time as long as the span, so that a flight has partners in two."""
+        landed = planned.select(F.col("dest").alias("airport_id"), F.col("origin").alias("other"),
+                                "lands", "arr_late").groupBy(*keys, "lands", "arr_late").agg(
+            F.count("*").alias("landed"))
+        left = planned.select(F.col("origin").alias("airport_id"), F.col("dest").alias("other"),
+                              "leaves", "dep_late").groupBy(*keys, "leaves", "dep_late").agg(
+            F.count("*").alias("left"))
+        slices = F.array_distinct(F.array(*(F.floor((F.col("lands") + x) / span)
+                                            for x in (shortest, longest))))
+        gap = F.col("leaves") - F.col("lands")
+        pairs = (landed.withColumn("slice", F.explode(slices))
+                 .join(left.withColumn("slice", F.floor(F.col("leaves") / span)), [*keys, "slice"])
+                 .where(gap.between(shortest, longest)))
+        late = gap.cast("double") + F.col("dep_late") - F.col("arr_late") < 0
+        number = F.col("landed") * F.col("left") * sign
+        return pairs.groupBy("airport_id").agg(
+            F.sum(number).alias("connections"),
+            F.sum(F.when(late, number).otherwise(0)).alias("missed"))
+
+    counted = changes(["airport_id"], 1).unionByName(changes(["airport_id", "other"], -1))
+    return (counted.groupBy("airport_id").agg(F.sum("connections").alias("connections"),
+                                              F.sum("missed").alias("missed"))
+            .where("connections > 0")
+            .withColumn("missed_share", F.col("missed") / F.col("connections")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanpulse.functions.clock import minute_number
 from urbanpulse.operators.routing import route
 
 # Combined log format with any referrer; the groups are named by LOG_FIELDS.
@@ -138,6 +139,10 @@ def with_instant(requests: DataFrame) -> DataFrame:
         F.lit(0), F.lit(0), signed))
 
 
+def _minutes(n: int) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(n))
+
+
 def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """The visits of each IP: a new one begins with a request that comes more than
     ``gap_minutes`` after the one before.
@@ -148,20 +153,56 @@ def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Requests are first counted by slices of ``gap_minutes``. Those of one slice always belong to
     one visit, so only a row per slice is put in order, however busy a visitor is.
     """
-    seconds = 60 * gap_minutes
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     slices = (with_instant(requests)
-              .groupBy("ip", F.floor(F.timestamp_diff("SECOND", epoch, "instant") / seconds)
-                       .alias("slice"), "page")
+              .groupBy("ip", F.floor(minute_number(F.col("instant")) / gap_minutes).alias("slice"), "page")
               .agg(F.count("*").alias("requests"), F.min("instant").alias("first"),
                    F.max("instant").alias("last")))
     ends = slices.groupBy("ip", "slice").agg(F.min("first").alias("first"),
                                              F.max("last").alias("last"))
     by_time = Window.partitionBy("ip").orderBy("slice")
-    opens = F.coalesce(F.timestamp_diff("SECOND", F.lag("last").over(by_time), "first") > seconds,
+    opens = F.coalesce(F.col("first") - F.lag("last").over(by_time) > _minutes(gap_minutes),
                        F.lit(True))
     sessions = (ends.withColumn("opens", opens.cast("int"))
                 .select("ip", "slice", F.sum("opens").over(by_time).cast("int").alias("session")))
     return slices.join(sessions, ["ip", "slice"]).groupBy("ip", "session").agg(
         F.min("first").alias("start_utc"), F.max("last").alias("end_utc"),
         F.sum("requests").alias("requests"), F.count_distinct("page").alias("pages"))
+
+
+def page_transitions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often each page was requested directly after another one in the same visit, and by how
+    many IPs. Visits begin with from_page NULL and end with to_page NULL; ``visitor_sessions`` says
+    what a visit is.
+
+    ``requests`` has ip, page, local_ts, utc_offset, file_name and line_no, each request once; the
+    last two decide between requests of one second.
+
+    Requests are put in order within a minute, which never parts a visit. Only the first and the
+    last one of each minute are then compared with those of the visitor's other minutes.
+    """
+    place = F.struct("instant", "file_name", "line_no", "page")
+    placed = with_instant(requests).select(
+        "ip", minute_number(F.col("instant")).alias("minute"), place.alias("request"))
+    in_minute = Window.partitionBy("ip", "minute").orderBy("request")
+    within = (placed.select("ip", F.col("request.page").alias("from_page"),
+                            F.lead("request").over(in_minute).alias("next"))
+              .where("next IS NOT NULL").select("ip", "from_page", F.col("next.page").alias("to_page")))
+    minutes = placed.groupBy("ip", "minute").agg(F.min("request").alias("first"),
+                                                 F.max("request").alias("last"))
+    by_time = Window.partitionBy("ip").orderBy("minute")
+
+    def near(earlier: Column, later: Column) -> Column:
+        return later["instant"] - earlier["instant"] <= _minutes(gap_minutes)
+
+    before, after = F.lag("last").over(by_time), F.lead("first").over(by_time)
+    edges = minutes.select(
+        "ip", F.struct(F.when(near(before, F.col("first")), before["page"]).alias("from_page"),
+                       F.col("first.page").alias("to_page")).alias("entry"),
+        F.when(~F.coalesce(near(F.col("last"), after), F.lit(False)), F.struct(
+            F.col("last.page").alias("from_page"), F.lit(None).cast("string").alias("to_page")))
+        .alias("exit"))
+    between = (edges.select("ip", F.explode(F.array("entry", "exit")).alias("pair"))
+               .where("pair IS NOT NULL").select("ip", "pair.*"))
+    return (within.unionByName(between).groupBy("from_page", "to_page", "ip")
+            .agg(F.count("*").alias("times")).groupBy("from_page", "to_page")
+            .agg(F.sum("times").alias("times"), F.count("*").alias("visitors")))

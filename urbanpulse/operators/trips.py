@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanpulse.functions.clock import minute_number
 from urbanpulse.operators.ordering import positions_within_groups
 from urbanpulse.operators.profile import non_null_profile
 
@@ -243,3 +244,32 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
         F.struct(F.col("found").alias("station"), F.lit(0).alias("away"), F.lit(1).alias("brought")))))
     return ends.groupBy("station").agg(F.sum("away").alias("carried_away"),
                                        F.sum("brought").alias("brought_in"))
+
+
+def station_bikes_needed(trips: DataFrame) -> DataFrame:
+    """Per station and day: departures, arrivals and how many bikes must stand there at midnight so
+    that every trip finds one, which is the most that departures ever exceed arrivals by.
+
+    An end of a trip counts on the day of its own time, also if the other end is unknown. All ends
+    of one moment count together. Moments are put in order within each minute first, then the
+    minutes within the day, so no task orders more than a minute's moments or a day's minutes.
+    """
+    ends = distinct_trips(trips).select(F.inline(F.array(
+        F.struct(F.col("station_unlock").alias("station"), F.col("unlock_date").alias("moment"),
+                 F.lit(1).alias("departures"), F.lit(0).alias("arrivals")),
+        F.struct(F.col("station_lock").alias("station"), F.col("lock_date").alias("moment"),
+                 F.lit(0).alias("departures"), F.lit(1).alias("arrivals")))))
+    totals = [F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")]
+    moments = (ends.where("station IS NOT NULL AND moment IS NOT NULL")
+               .groupBy("station", F.to_date("moment").alias("day"),
+                        minute_number(F.col("moment")).alias("minute"), "moment").agg(*totals))
+
+    def balance(by: list[str], order: str) -> Column:
+        return F.sum(F.col("departures") - F.col("arrivals")).over(
+            Window.partitionBy(*by).orderBy(order))
+
+    minutes = (moments.withColumn("peak", balance(["station", "day", "minute"], "moment"))
+               .groupBy("station", "day", "minute").agg(*totals, F.max("peak").alias("peak")))
+    before = balance(["station", "day"], "minute") - F.col("departures") + F.col("arrivals")
+    return (minutes.withColumn("peak", before + F.col("peak")).groupBy("station", "day")
+            .agg(*totals, F.greatest(F.max("peak"), F.lit(0)).alias("bikes_needed")))

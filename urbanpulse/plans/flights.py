@@ -51,6 +51,10 @@ def route_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.route_punctuality(_lines(spark, tables_dir))
 
 
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.missed_connections(structure_flights(spark, tables_dir))
+
+
 def flights_load_split(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None,
                        origins=tuple(FL.DEFAULT_ORIGINS)) -> DataFrame:

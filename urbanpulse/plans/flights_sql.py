@@ -124,3 +124,21 @@ SELECT o_code AS origin_code, d_code AS dest_code, count(*) FILTER (flown) AS fl
        avg(arr_delay) AS avg_arr_delay
 FROM lines GROUP BY ALL
 """
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT ON (s.file_name, s.line_no) s.origin.airport_id AS o, s.dest.airport_id AS d,
+         epoch(n.fl_date) / 60 + a.adjusted_dep_minute AS leaves,
+         epoch(n.fl_date) / 60 + a.adjusted_arr_minute
+           + CASE WHEN a.adjusted_arr_minute < a.adjusted_dep_minute THEN 1440 ELSE 0 END AS lands,
+         floor(s.dep_delay + 0.5) AS dep_late, floor(s.arr_delay + 0.5) AS arr_late
+  FROM ({STRUCTURE_FLIGHTS_SQL}) s
+  JOIN ({NORMALIZE_FLIGHT_DATES_SQL}) n USING (file_name, line_no)
+  JOIN ({ADJUST_FLIGHT_TIMES_SQL}) a USING (file_name, line_no)
+  WHERE n.fl_date IS NOT NULL)
+SELECT x.d AS airport_id, count(*) AS connections,
+       count(*) FILTER (y.leaves - x.lands + y.dep_late - x.arr_late < 0) AS missed,
+       count(*) FILTER (y.leaves - x.lands + y.dep_late - x.arr_late < 0) / count(*) AS missed_share
+FROM f x JOIN f y ON y.o = x.d AND y.d <> x.o AND y.leaves - x.lands BETWEEN 45 AND 240
+GROUP BY x.d
+"""

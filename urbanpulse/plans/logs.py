@@ -42,9 +42,18 @@ def hits_per_hour_dash_referrer(spark: SparkSession, tables_dir: str) -> DataFra
     return L.hits_per_hour_dash_referrer(_requests(spark, tables_dir, "local_ts", "referrer"))
 
 
-def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visits of everyone but bots; lines that were shipped twice count once."""
+def _human_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests of everyone but bots; lines that were shipped twice count once."""
     requests = _requests(spark, tables_dir, "file_name", "line_no", "ip", "page", "local_ts",
                          "utc_offset", "user_agent")
-    people = L.flag_bots(requests).where("NOT is_bot").dropDuplicates(["file_name", "line_no"])
-    return L.visitor_sessions(people)
+    return L.flag_bots(requests).where("NOT is_bot").dropDuplicates(["file_name", "line_no"])
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of everyone but bots."""
+    return L.visitor_sessions(_human_requests(spark, tables_dir))
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ways of human visitors through the site, from page to page."""
+    return L.page_transitions(_human_requests(spark, tables_dir))

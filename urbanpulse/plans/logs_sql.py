@@ -62,3 +62,21 @@ SELECT ip, CAST(session AS INTEGER) AS session, min(instant) AS start_utc,
        max(instant) AS end_utc, count(*) AS requests, count(DISTINCT page) AS pages
 FROM numbered GROUP BY ALL
 """
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH people AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no, ip, page,
+         local_ts - to_minutes(CAST(utc_offset[1] || '1' AS INTEGER) * (
+           60 * CAST(utc_offset[2:3] AS INTEGER) + CAST(utc_offset[4:5] AS INTEGER))) AS instant
+  FROM ({PARSED_REQUESTS_SQL}) WHERE NOT contains(lower(user_agent), 'bot')),
+placed AS (
+  SELECT ip, page, instant - lag(instant) OVER w <= INTERVAL 30 MINUTE AS goes_on,
+         lag(page) OVER w AS page_before,
+         lead(instant) OVER w - instant <= INTERVAL 30 MINUTE AS is_followed
+  FROM people WINDOW w AS (PARTITION BY ip ORDER BY instant, file_name, line_no)),
+pairs AS (
+  SELECT ip, CASE WHEN goes_on THEN page_before END AS from_page, page AS to_page FROM placed
+  UNION ALL SELECT ip, page, NULL FROM placed WHERE is_followed IS NOT TRUE)
+SELECT from_page, to_page, count(*) AS times, count(DISTINCT ip) AS visitors
+FROM pairs GROUP BY from_page, to_page
+"""

@@ -82,6 +82,10 @@ def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.bike_relocations(cleaned_trips(spark, tables_dir))
 
 
+def station_bikes_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.station_bikes_needed(cleaned_trips(spark, tables_dir))
+
+
 def typed_trips(raw: DataFrame) -> DataFrame:
     """Trips read as text, typed; values that do not parse and empty fields become NULL."""
     typed = []

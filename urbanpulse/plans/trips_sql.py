@@ -147,3 +147,19 @@ FROM (SELECT away AS station, 1 AS a, 0 AS b FROM moves WHERE away <> brought
       UNION ALL SELECT brought, 0, 1 FROM moves WHERE away <> brought)
 GROUP BY 1
 """
+
+STATION_BIKES_NEEDED_SQL = f"""
+WITH trips AS (
+  SELECT DISTINCT idBike, unlock_date, lock_date, station_unlock, station_lock
+  FROM ({CLEAN_TRIPS_QUERY_SQL})),
+ends AS (SELECT station_unlock AS station, unlock_date AS moment, 1 AS change FROM trips
+         UNION ALL SELECT station_lock, lock_date, -1 FROM trips),
+known AS (SELECT *, CAST(moment AS DATE) AS day FROM ends
+          WHERE station IS NOT NULL AND moment IS NOT NULL),
+balances AS (SELECT *, sum(change) OVER (PARTITION BY station, day ORDER BY moment) AS away
+             FROM known)
+SELECT station, day, count(*) FILTER (change = 1) AS departures,
+       count(*) FILTER (change = -1) AS arrivals,
+       CAST(greatest(max(away), 0) AS BIGINT) AS bikes_needed
+FROM balances GROUP BY station, day
+"""

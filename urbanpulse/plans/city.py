@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.operators import city as C
+from urbanpulse.operators import shopping as SH
 from urbanpulse.operators import tables as TB
 from urbanpulse.session import work_dir
 from urbanpulse.sources.releases import publish, released_tables, start_release
@@ -193,3 +194,9 @@ def mart_sizes(spark: SparkSession, marts_dir: str) -> DataFrame:
 def city_marts_refresh(spark: SparkSession, tables_dir: str,
                        marts_dir: str | None = None) -> DataFrame:
     return refresh_city_marts(spark, tables_dir, marts_dir or work_dir(spark, "city-marts"))
+
+
+def shopping_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopping areas of the city's retail premises."""
+    return SH.shopping_areas(SH.retail_places(_t(spark, tables_dir, "premises"),
+                                              _t(spark, tables_dir, "activities")))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanpulse.streaming.published import run_published
+
 STATUS_FIELDS = "bike bigint, battery int, status string, note string"
 
 
@@ -53,23 +55,6 @@ def current_status(latest: DataFrame) -> DataFrame:
 
 def run_bike_status(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:
     """Processes the messages that a stream (of topic rows) has to offer, stops, and returns the
-    published status. A later run goes on from the checkpoint.
-
-    There is one row per bike, so each micro-batch replaces the published table as a whole; a
-    batch that is repeated after a failure publishes the same rows.
-    """
-    published = f"{out_dir}/status"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        current_status(batch).write.mode("overwrite").parquet(published)
-
-    status = (latest_status(messages).writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/status")
-              .queryName("bike_status").trigger(availableNow=True).start())
-    aside = (sorted_out(messages).where("reason IS NOT NULL").writeStream.format("parquet")
-             .option("checkpointLocation", f"{out_dir}/_checkpoints/unreadable")
-             .queryName("bike_status_unreadable").trigger(availableNow=True)
-             .start(f"{out_dir}/unreadable"))
-    for query in (status, aside):
-        query.awaitTermination()
-    return spark.read.parquet(published)
+    published status, one row per bike. A later run goes on from the checkpoint."""
+    return run_published(spark, "status", latest_status(messages), current_status,
+                         sorted_out(messages).where("reason IS NOT NULL"), out_dir)

@@ -63,3 +63,20 @@ def test_split_job_writes_one_sorted_folder_per_class(spark, tables_dir, tmp_pat
                 positions += [r.position for r in spark.read.parquet(
                     f"{out}/report/{origin}/{cls}/{f}").collect()]
             assert positions == list(range(1, part.count() + 1))
+
+
+def test_missed_connections_by_hand(spark):
+    # Made-up flights: number, from, to, reported departure and arrival, their delays. Planned times
+    # are the reported ones less the delays.
+    rows = [(1, 10, 20, 1380, 60, 0, 60),  # planned to land at 00:00 the next day, lands at 01:00
+            (2, 20, 30, 45, 100, 0, 0), (3, 20, 30, 44, 100, 0, 0),  # 45 minutes: missed; 44: none
+            (4, 20, 10, 60, 100, 0, 0),  # leads back
+            (5, 20, 40, 240, 300, 0, 0), (6, 20, 40, 241, 300, 0, 0),  # 240 minutes: reached; 241
+            (7, 20, 40, 75, 300, 20, 0)]  # planned at 00:55, leaves at 01:15
+    flights = spark.createDataFrame(
+        [("f", n, "3/1/2023 12:00:00 AM" if n == 1 else "3/2/2023", (o,), (d,), dm, am, float(dd),
+          float(ad)) for n, o, d, dm, am, dd, ad in rows] * 2,
+        "file_name string, line_no int, fl_date_raw string, origin struct<airport_id: long>, "
+        "dest struct<airport_id: long>, dep_minute int, arr_minute int, dep_delay double, "
+        "arr_delay double")
+    assert [tuple(r) for r in FL.missed_connections(flights).collect()] == [(20, 3, 1, 1 / 3)]

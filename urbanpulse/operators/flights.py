@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from urbanpulse.functions.clock import MINUTES_PER_DAY, minute_from_hhmm, minute_to_hhmm
 from urbanpulse.functions.numbers import parse_number
 from urbanpulse.operators.routing import route
+from urbanpulse.sources.stages import stored
 
 FIELD_SEPARATOR = ";"
 
@@ -248,16 +249,17 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 24
     count once.
 
     Changes are counted, not listed: flights alike in planned and real time are one row with a
-    number, and the changes that lead back are counted apart and subtracted.
+    number, and the changes that lead back are counted apart and subtracted. The times of flights
+    are stored first, since the counts read them four times.
     """
     dep = adjusted_minute(F.col("dep_minute"), F.col("dep_delay"))
     arr = adjusted_minute(F.col("arr_minute"), F.col("arr_delay"))
     midnight = F.unix_date(flight_date(F.col("fl_date_raw"))) * MINUTES_PER_DAY
-    planned = flights.dropDuplicates(["file_name", "line_no"]).select(
+    planned = stored(flights.dropDuplicates(["file_name", "line_no"]).select(
         F.col("origin.airport_id").alias("origin"), F.col("dest.airport_id").alias("dest"),
         (midnight + dep).alias("leaves"), F.floor(F.col("dep_delay") + 0.5).alias("dep_late"),
         (midnight + arr + F.when(arr < dep, MINUTES_PER_DAY).otherwise(0)).alias("lands"),
-        F.floor(F.col("arr_delay") + 0.5).alias("arr_late")).where("leaves IS NOT NULL")
+        F.floor(F.col("arr_delay") + 0.5).alias("arr_late")).where("leaves IS NOT NULL"), "planned")
     span = longest - shortest + 1
 
     def changes(keys: list[str], sign: int) -> DataFrame:

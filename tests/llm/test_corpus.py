@@ -227,6 +227,22 @@ def test_contamination(spark, docs, texts, empty):
     assert clean.filter(F.size("hits") > 0).count() == 0 and clean.count() == len(texts)
 
 
+def test_only_the_rarest_shingle_of_a_window_is_looked_up(spark):
+    common = "a b c d e f g h i".split()
+    items = [(1, " ".join([*common, "rare"])), (2, " ".join(["rare", *common])),
+             (3, " ".join([*common, "missing"])), (4, "b RARE")]
+    texts = [(" ".join(common),)] * 5 + [("the rare one",), (None,), ("",)]
+    windows = decontamination.benchmark_windows(
+        spark.createDataFrame(items, "item_id long, text string"))
+    got = decontamination.rarest_shingles(windows, spark.createDataFrame(texts, "text string"))
+    shingle = F.slice("words", F.col("offset") + 1, F.least(F.size("words"), F.lit(5)))
+    rows = got.select("items", F.array_join(shingle, " ").alias("words"),
+                      (F.xxhash64(shingle) == F.col("token")).alias("same")).collect()
+    assert {r["items"][0]: r["words"] for r in rows} == {
+        "1": "f g h i rare", "2": "rare a b c d", "4": "b rare"}
+    assert all(r.same for r in rows)
+
+
 def test_contamination_by_greek_capitals(spark):
     """In lower case a capital sigma depends on the letters around it, also across full stops."""
     docs = spark.createDataFrame([(1, "see Α.Ε.Σ. there")], "doc_id long, text string")

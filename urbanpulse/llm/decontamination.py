@@ -1,9 +1,10 @@
 """Search for benchmark passages in a corpus.
 
 A document is contaminated where ten consecutive words of a benchmark item (or a whole shorter
-item) occur in it. Every shingle of such a window must then occur too, so it is enough to look
-up one of them: the rarest in the corpus. Its position tells where the window would have to
-begin; windows that would not fit are dropped and the rest are compared word by word.
+item) occur in it. Every shingle of such a window must then occur too, so it is enough to join
+one of them: the rarest. Shingles are ordered by how often the corpus has their rarest word, which
+takes one count of words before the join. The position of a shingle tells where its window would
+have to begin; windows that would not fit are dropped and the rest are compared word by word.
 """
 
 from __future__ import annotations
@@ -44,6 +45,26 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
             .groupBy("words").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
 
 
+def rarest_shingles(windows: DataFrame, texts: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """Windows with the offset and the hash (token) of the one shingle to look up.
+
+    It is the first that has the window's rarest word by its count in all of ``texts`` (text).
+    Windows with a word that no text has cannot occur and are left out.
+    """
+    places = windows.select("words", "items", F.posexplode("words").alias("place", "word"))
+    counts = stored(
+        texts.select(F.explode(exact_words(F.col("text"))).alias("word"))
+        .groupBy("word").agg(F.count("*").alias("frequency"))
+        .join(places.select("word").distinct(), "word"), "benchmark-word-counts")
+    size = F.least(F.size("words"), F.lit(shingle))
+    offset = F.greatest(F.col("least.place") - size + 1, F.lit(0))
+    return (places.join(counts, "word", "left").groupBy("words")
+            .agg(F.first("items").alias("items"), F.min(F.struct(
+                F.coalesce("frequency", F.lit(0)).alias("frequency"), "place")).alias("least"))
+            .filter("least.frequency > 0").select("words", "items", offset.alias("offset"))
+            .withColumn("token", F.xxhash64(F.slice("words", F.col("offset") + 1, size))))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                        text_column: str = "text", item_column: str = "item_id",
                        item_text_column: str = "text", window: int = WINDOW,
@@ -55,22 +76,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     Repeated documents are reported each, repeated items once. An empty benchmark leaves every
     document clean; an empty corpus gives no rows. Other columns are ignored.
 
-    The corpus is read once to look up shingles; only documents with candidates are read again.
+    The corpus is read once to count words and once to look up shingles; after that only
+    documents with candidates are read again.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     windows = stored(benchmark_windows(benchmark.select(
         F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text")), window),
         "benchmark-windows")
-    size = F.least(F.size("words"), F.lit(shingle))
-    tokens = windows.select("words", "items", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.size("words") - size + 1),
-        lambda i: F.xxhash64(F.slice("words", i, size)))).alias("offset", "token"))
+    rarest = stored(rarest_shingles(windows, rows, shingle), "benchmark-shingles")
     # Items shorter than a shingle need shingles of their own length: a few small numbers.
-    sizes = sorted(r[0] for r in windows.select(size).distinct().collect())
+    size = F.least(F.size("words"), F.lit(shingle))
+    sizes = sorted(r[0] for r in rarest.select(size).distinct().collect())
 
     # Token 0 stands for the document itself, so that one pass also counts its words.
-    wanted = stored(tokens.select("token").union(docs.sparkSession.range(1).select(
-        F.col("id").alias("token"))).distinct(), "benchmark-shingles")
+    wanted = stored(rarest.select("token").union(docs.sparkSession.range(1).select(
+        F.col("id").alias("token"))).distinct(), "benchmark-tokens")
     hashes = [_shingle_hashes(F.col("words"), n) for n in sizes]
     found = stored(
         rows.select("doc_id", exact_words(F.col("text")).alias("words"))
@@ -80,11 +100,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     matches = found.filter("place > 0").select(
         "doc_id", "n_words", "token", ((F.col("place") - 1) % F.col("n_words")).alias("position"))
 
-    counts = matches.groupBy("token").agg(F.count("*").alias("frequency"))
-    rarest = (tokens.join(counts, "token", "left").groupBy("words")
-              .agg(F.first("items").alias("items"), F.min(F.struct(
-                  F.coalesce("frequency", F.lit(0)), "offset", "token")).alias("least"))
-              .select("words", "items", "least.offset", "least.token"))
     start = F.col("position") - F.col("offset")
     candidates = stored(
         matches.join(rarest, "token")

@@ -1,9 +1,8 @@
-"""Keyed table upkeep: upserts, conditional updates, refreshes and nested projection.
+"""Keyed table upkeep: upserts, conditional updates and nested projection.
 
 Tables are immutable Parquet folders, so an upsert is a DataFrame
 (anti-join plus union, or a null-safe outer join) that the caller writes to
-a new location; a table that is rewritten in place is first cut from its
-source with ``checkpoint()``.
+a new location, or over the old content with ``sources.releases.replace_table``.
 """
 
 from __future__ import annotations
@@ -82,15 +81,6 @@ def update_where(df: DataFrame, condition: Column, values: dict) -> DataFrame:
     })
 
 
-def refresh_table(df: DataFrame, path: str) -> None:
-    """Replaces a stored table's whole content with ``df``.
-
-    When ``df`` is derived from the table at ``path`` itself, checkpoint it
-    first so the write does not read what it overwrites.
-    """
-    df.write.mode("overwrite").parquet(path)
-
-
 def project_nested(df: DataFrame, keep: list[str], arrays: dict[str, tuple[str, list[str]]]
                    ) -> DataFrame:
     """Keeps ``keep`` columns and, for each output name -> (array column, fields),

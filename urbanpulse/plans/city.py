@@ -162,7 +162,7 @@ def refresh_city_marts(spark: SparkSession, tables_dir: str, marts_dir: str,
     release = start_release(spark, marts_dir)
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        TB.refresh_table(df, f"{release}/{name}")
+        df.write.parquet(f"{release}/{name}")
         return spark.read.schema(df.schema).parquet(f"{release}/{name}")
 
     premises = _t(spark, tables_dir, "premises")

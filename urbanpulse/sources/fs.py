@@ -60,3 +60,9 @@ def create_file(spark: SparkSession, path: str) -> None:
     """Creates an empty file."""
     p, fs = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder with its content; only for folders that the caller made itself."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)

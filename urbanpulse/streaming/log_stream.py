@@ -2,8 +2,8 @@
 
 Lines are parsed by the same rule as the batch job. Hits per hour is a
 stateful streaming aggregation whose state lives in the checkpoint; each
-micro-batch's complete result replaces the published table (an idempotent
-overwrite, so a replayed batch changes nothing). Unparsable lines are
+micro-batch's complete result replaces the published table as a whole, so a
+replayed batch changes nothing. Unparsable lines are
 appended to a reject folder by a second query.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.operators import logs as L
+from urbanpulse.sources.releases import Publisher, current_table
 
 
 def _lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -26,15 +27,11 @@ def start_hits_per_hour(spark: SparkSession, landing: str, out_dir: str,
     """Starts the hits and reject queries; returns both handles."""
     parsed, rejects = L.parse_access_log(_lines(spark, landing))
     hits = L.hits_per_hour(parsed)
-    hits_path = f"{out_dir}/hits"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(hits_path)
 
     def trig(w):
         return w.trigger(processingTime=interval) if continuous else w.trigger(availableNow=True)
 
-    q_hits = trig(hits.writeStream.outputMode("complete").foreachBatch(publish)
+    q_hits = trig(hits.writeStream.outputMode("complete").foreachBatch(Publisher(f"{out_dir}/hits"))
                   .option("checkpointLocation", f"{out_dir}/_checkpoints/hits")
                   .queryName("log_hits_per_hour")).start()
     q_rejects = trig(rejects.writeStream.format("parquet").outputMode("append")
@@ -47,4 +44,4 @@ def run_hits_per_hour(spark: SparkSession, landing: str, out_dir: str) -> DataFr
     """Processes what has landed, stops, and returns the published hits per hour."""
     for q in start_hits_per_hour(spark, landing, out_dir):
         q.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/hits")
+    return current_table(spark, f"{out_dir}/hits")

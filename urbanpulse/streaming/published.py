@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from urbanpulse.sources.releases import Publisher, current_table
+
 
 def run_published(spark: SparkSession, name: str, state: DataFrame,
                   shown: Callable[[DataFrame], DataFrame], unreadable: DataFrame,
@@ -15,14 +17,11 @@ def run_published(spark: SparkSession, name: str, state: DataFrame,
 
     ``state`` is a streaming aggregation with few rows; ``shown`` turns them into those of the table.
     Each micro-batch replaces the table as a whole, so one that is repeated after a failure publishes
-    the same rows. ``unreadable`` messages are appended to a table beside it.
+    the same rows; readers (``current_table``) never see half of one. ``unreadable`` messages are appended to a table beside it.
     """
-    published = f"{out_dir}/{name}"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        shown(batch).write.mode("overwrite").parquet(published)
-
-    kept = (state.writeStream.outputMode("complete").foreachBatch(publish)
+    publish = Publisher(f"{out_dir}/{name}")
+    kept = (state.writeStream.outputMode("complete")
+            .foreachBatch(lambda batch, batch_id: publish(shown(batch), batch_id))
             .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
             .queryName(name).trigger(availableNow=True).start())
     aside = (unreadable.writeStream.format("parquet")
@@ -31,4 +30,4 @@ def run_published(spark: SparkSession, name: str, state: DataFrame,
              .start(f"{out_dir}/unreadable"))
     for query in (kept, aside):
         query.awaitTermination()
-    return spark.read.parquet(published)
+    return current_table(spark, publish.folder)

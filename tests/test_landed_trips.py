@@ -52,6 +52,20 @@ def test_month_reports(spark):
     assert len(none) == 2 and none[0].total_uses is None
 
 
+def test_archives_are_read_in_place(spark):
+    folder = work_dir(spark, "trip zips")
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("a.csv", "fecha;idBike\n" + "2023-01-01;5\n" * 25_000)
+    put(folder, "50 % ñ.zip", packed.getvalue())
+    limit = "spark.sql.sources.binaryFile.maxLength"  # of files that Spark hands over whole
+    spark.conf.set(limit, 1000)
+    try:
+        assert P.load_trip_archives(spark, f"{folder}/*.zip").count() == 25_000
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_headers_that_grow_and_files_that_are_refused(spark):
     root = work_dir(spark, "evolving")
     dataset = {"landing_path": f"{root}/landing", "options": {"sep": ";"}, "datasource": "d",

@@ -1,10 +1,14 @@
 """Rows of CSV members inside landed ZIP archives.
 
-Spark has no ZIP codec, so archives are read with the ``binaryFile`` source
+Spark has no ZIP codec, so archives are listed with the ``binaryFile`` source
 (one archive per row, spread over tasks by file) and opened inside the task
 with ``mapInPandas``; members are decoded as UTF-8 with bad bytes replaced,
 parsed with the csv module and yielded in bounded chunks. Everything after
 that (typing, cleaning) is Spark expressions.
+
+Archives on a local or mounted path are read in place, a piece at a time. Only
+Spark can open other stores, and it hands over whole files, so there each
+archive has to fit in a task's memory.
 """
 
 from __future__ import annotations
@@ -16,7 +20,9 @@ import zipfile
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-CHUNK_ROWS = 50000
+from urbanpulse.sources.fs import local_path, on_local_path
+
+CHUNK_ROWS = 10000
 
 
 def _is_csv_member(name: str) -> bool:
@@ -31,8 +37,8 @@ def _member_rows(columns: list[str], sep: str):
 
     def run(batches):
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for path, *content in batch.itertuples(index=False):
+                with zipfile.ZipFile(io.BytesIO(*content) if content else local_path(path)) as zf:
                     for info in zf.infolist():
                         if not _is_csv_member(info.filename):
                             continue
@@ -67,7 +73,10 @@ def read_zipped_csv(spark: SparkSession, path_glob: str | list[str], columns: li
     one) of every CSV member of every archive matching ``path_glob``, plus
     ``source_member`` and ``archive_path``. Blank lines and ``__MACOSX`` entries
     are skipped."""
-    archives = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    paths = [path_glob] if isinstance(path_glob, str) else path_glob
+    in_place = all(on_local_path(spark, p) for p in paths)
+    archives = spark.read.format("binaryFile").load(paths).select(
+        "path", *([] if in_place else ["content"]))
     schema = ", ".join(f"`{c}` string" for c in columns) + \
         ", source_member string, archive_path string"
     return archives.mapInPandas(_member_rows(columns, sep), schema)

@@ -11,6 +11,17 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def on_local_path(spark: SparkSession, path: str) -> bool:
+    """Whether a path or glob is on a local or mounted folder, where tasks can open files."""
+    p, fs = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getScheme() == "file"
+
+
+def local_path(path: str) -> str:
+    """The path that ``open`` takes for a local one with or without ``file:``."""
+    return "/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))

@@ -58,10 +58,14 @@ def test_archives_are_read_in_place(spark):
     with zipfile.ZipFile(packed, "w") as z:
         z.writestr("a.csv", "fecha;idBike\n" + "2023-01-01;5\n" * 25_000)
     put(folder, "50 % ñ.zip", packed.getvalue())
+    links = spark.createDataFrame([(23, 1, "/getattachment/x/trips_23_01_January-csv.aspx")],
+                                  "year int, month int, link string")
+    put(folder, "trips_23_01_January.zip", packed.getvalue())
     limit = "spark.sql.sources.binaryFile.maxLength"  # of files that Spark hands over whole
     spark.conf.set(limit, 1000)
     try:
-        assert P.load_trip_archives(spark, f"{folder}/*.zip").count() == 25_000
+        assert P.load_trip_archives(spark, f"{folder}/*.zip").count() == 50_000
+        assert P.month_reports(spark, links, folder).first().total_uses == 25_000
     finally:
         spark.conf.unset(limit)
 

@@ -52,6 +52,27 @@ def test_month_reports(spark):
     assert len(none) == 2 and none[0].total_uses is None
 
 
+def test_month_reports_find_the_archive_of_a_trip_without_a_pattern_search(spark):
+    folder = f"{work_dir(spark, 'trip-zips')}/a.zip/b"  # only the file's own name counts
+    for name, rows in {"trips_23_01_January": ";;\n2023-01-01;;\n;x;\n;nan; A \n2023-01-01;6\n",
+                       "trips_23_02_February": "2023-02-01;3;A\n2023-02-01;3;A\n"}.items():
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as z:
+            z.writestr("same.csv", "fecha;trip_minutes;address_unlock\n" + rows)
+        put(folder, f"{name}.zip", packed.getvalue())
+    chosen = spark.createDataFrame(
+        [(23, 1, "/x/trips_23_01_January-csv.aspx"), (23, 2, "/x/trips_23_02_February-csv.aspx"),
+         (22, 2, "/x/trips_23_02_February-csv.aspx"), (23, 3, "/x/other"), (None, None, None)],
+        "year int, month int, link string")
+    reports = P.month_reports(spark, chosen, folder)
+    february = (2, 0.1, ["A"], 2)
+    assert {(r.year, r.month): tuple(r)[3:] for r in reports.collect()} == {
+        (23, 1): (2, 0.1, [" A "], 1), (23, 2): february, (22, 2): february,
+        (23, 3): (None,) * 4, (None, None): (None,) * 4}
+    plan = reports._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract(link" in plan and "regexp_extract(archive_path" not in plan
+
+
 def test_archives_are_read_in_place(spark):
     folder = work_dir(spark, "trip zips")
     packed = io.BytesIO()

trip_month_reports: name a trip's archive without a pattern search

Symptom: Monthly trip reports used 1,515 CPU seconds per GB of input, most of it in the JVM.
Evidence: Over 1.6 million trips, the stage that reads the archives took 24 s of JVM CPU time; it ran a regular expression along the archive's path for every trip.
Fix: The archive's name is now cut out of the path by two plain text functions; the reports are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 917 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 49 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6694 -> 4805 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 336 -> 130 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1080 -> 936 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -136,7 +136,8 @@ def month_reports(spark: SparkSession, chosen: DataFrame, archive_dir: str) -> D
     if not landed:
         return chosen.select("year", "month", "link", *(F.lit(None).cast(t).alias(c)
                                                         for c, (t, _) in REPORT_COLUMNS.items()))
-    archive = F.regexp_extract("archive_path", r"([^/]+)\.zip$", 1)
+    # Taken for every single trip, so without a pattern search along the path.
+    archive = F.substring_index(F.substring_index("archive_path", "/", -1), ".zip", 1)
     raw = read_zipped_csv(spark, landed, list(RAW_TRIP_TYPES), sep=";")
     trips = T.clean_trips(typed_trips(raw.withColumn("source_member", archive)))
     opened = spark.createDataFrame([(_stem(x),) for x in landed], "source_member string")

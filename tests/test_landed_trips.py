@@ -9,6 +9,7 @@ import zipfile
 
 from urbanpulse.plans import trips as P
 from urbanpulse.session import work_dir
+from urbanpulse.sources import archives
 from urbanpulse.streaming import bronze as B
 from urbanpulse.streaming import evolving as EV
 
@@ -73,6 +74,34 @@ def test_month_reports_find_the_archive_of_a_trip_without_a_pattern_search(spark
     assert "regexp_extract(link" in plan and "regexp_extract(archive_path" not in plan
 
 
+def test_odd_lines_of_archived_files(spark, monkeypatch):
+    folder = work_dir(spark, "odd-zips")
+    # Made up for the test: short, long, blank and repeated lines, and bytes that are not UTF-8.
+    odd = (b'\xef\xbb\xbfa; b ;a;c\n1;2;3;4\n1;2;3;4\n\n;;;\n5\n;6;;;7\n;;;;8\r\n"x;""y""\nz";\xff;nan\n')
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("in/odd.CSV", odd)
+        z.writestr("many.csv", "b\n" + "".join(f"{i}\n" for i in range(2 * archives.CHUNK_ROWS + 1)))
+        z.writestr("empty.csv", "")
+        z.writestr("header.csv", "a;b\n")
+        z.writestr("__MACOSX/._odd.csv", b"\x00\x05")
+    put(folder, "1.zip", packed.getvalue())
+    put(folder, "2.zip", packed.getvalue())
+    for in_place in (True, False):  # else Spark hands over the files' content
+        monkeypatch.setattr(archives, "on_local_path", lambda *_: in_place)
+        table = archives.read_zipped_csv(spark, f"{folder}/*.zip", ["a", "b", "none"])
+        rows = [tuple(r) for r in table.collect()]
+        for path in (f"{folder}/1.zip", f"{folder}/2.zip"):
+            got = [r[:4] for r in rows if r[4].removeprefix("file:") == path]
+            assert [r[:3] for r in got if r[3] == "odd.CSV"] == [
+                ("3", "2", None), ("3", "2", None), (None, None, None), ("", "6", None),
+                ("", "", None), ("nan", "\ufffd", None)]
+            assert got[6:] == [(None, str(i), None, "many.csv")
+                               for i in range(2 * archives.CHUNK_ROWS + 1)]
+        # Lines become Arrow columns without a table of Python objects in between.
+        assert "MapInArrow" in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archives_are_read_in_place(spark):
     folder = work_dir(spark, "trip zips")
     packed = io.BytesIO()

trip_month_reports: turn archived lines into columns without Python rows

Symptom: Reading the trips out of their monthly archives kept Python workers busy: 584 CPU seconds per GB of input, with executors at 1,797 MB.
Evidence: Each line was picked apart and put together again value by value, and 10,000 lines at a time went through a pandas table of Python objects before they became Arrow columns.
Fix: Lines are parsed as before, then 1,000 at a time are turned into Arrow columns directly. Short, long, blank and wrongly encoded lines give the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 917 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 49 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6694 -> 4805 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 336 -> 130 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1080 -> 936 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,7 +2,7 @@
 
 Spark has no ZIP codec, so archives are listed with the ``binaryFile`` source
 (one archive per row, spread over tasks by file) and opened inside the task
-with ``mapInPandas``; members are decoded as UTF-8 with bad bytes replaced,
+with ``mapInArrow``; members are decoded as UTF-8 with bad bytes replaced,
 parsed with the csv module and yielded in bounded chunks. Everything after
 that (typing, cleaning) is Spark expressions.
 
@@ -16,13 +16,15 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+from itertools import islice, zip_longest
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanpulse.sources.fs import local_path, on_local_path
 
-CHUNK_ROWS = 10000
+# Few enough to stay in the processor's cache while they are turned into columns.
+CHUNK_ROWS = 1000
 
 
 def _is_csv_member(name: str) -> bool:
@@ -37,7 +39,8 @@ def _member_rows(columns: list[str], sep: str):
 
     def run(batches):
         for batch in batches:
-            for path, *content in batch.itertuples(index=False):
+            for row in range(batch.num_rows):
+                path, *content = (values[row].as_py() for values in batch.columns)
                 with zipfile.ZipFile(io.BytesIO(*content) if content else local_path(path)) as zf:
                     for info in zf.infolist():
                         if not _is_csv_member(info.filename):
@@ -53,17 +56,14 @@ def _member_rows(columns: list[str], sep: str):
                             header = [h.strip().lstrip("\ufeff") for h in header]
                             index = {h: i for i, h in enumerate(header)}
                             picks = [index.get(c) for c in columns]
-                            chunk = []
-                            for row in reader:
-                                if not row or all(v == "" for v in row):
-                                    continue
-                                chunk.append([row[i] if i is not None and i < len(row) else None
-                                              for i in picks] + [member, path])
-                                if len(chunk) >= CHUNK_ROWS:
-                                    yield pd.DataFrame(chunk, columns=out_cols)
-                                    chunk = []
-                            if chunk:
-                                yield pd.DataFrame(chunk, columns=out_cols)
+                            filled = filter(any, reader)  # lines with at least one value
+                            while chunk := list(islice(filled, CHUNK_ROWS)):
+                                # Turned into columns at once; short lines end in NULLs.
+                                fields = dict(enumerate(zip_longest(*chunk)))
+                                absent = [None] * len(chunk)
+                                yield pa.RecordBatch.from_arrays(
+                                    [pa.array(fields.get(i, absent), pa.string()) for i in picks]
+                                    + [pa.repeat(x, len(chunk)) for x in (member, path)], out_cols)
     return run
 
 
@@ -79,4 +79,4 @@ def read_zipped_csv(spark: SparkSession, path_glob: str | list[str], columns: li
         "path", *([] if in_place else ["content"]))
     schema = ", ".join(f"`{c}` string" for c in columns) + \
         ", source_member string, archive_path string"
-    return archives.mapInPandas(_member_rows(columns, sep), schema)
+    return archives.mapInArrow(_member_rows(columns, sep), schema)

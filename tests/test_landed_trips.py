@@ -140,6 +140,33 @@ def test_headers_that_grow_and_files_that_are_refused(spark):
     assert [(r.source_file[-5:], r.header) for r in refused] == [("3.csv", ["n", "day"])]
 
 
+def test_new_columns_of_text_are_typed_without_reading_all_files(spark):
+    root = work_dir(spark, "text-columns")
+    options = {"sep": ";", "header": "true"}
+    put(root, "1.csv", "n;note\n1;\n2; free text ;\n")
+    put(root, "none.csv", "n;note\n1;x\n")
+    files = [f"{root}/1.csv", f"{root}/none.csv"]
+    os.remove(files[1])
+    assert EV.infer_schema(spark, files, options, ["note"])["note"].dataType.typeName() == "string"
+
+
+def test_types_of_new_columns_are_those_of_all_rows(spark):
+    root = work_dir(spark, "types")
+    options = {"sep": ";", "header": "true"}
+    for number, (first, second) in enumerate([
+            ("1", "2.5"), ("1", "x"), ("x", "1"), ("", "7"), ('""', "7"), ("", ""), ("2023-01-01", "2023"),
+            ("true", "5"), ("x;more", "1"), ("NaN", "1"), ("v", ""), ("a", "2023-01-01T10:00:00"),
+            ("2023-01-01", "2023-01-01T10:00:00"), ("1\n2023-01-01", "2023-01-01"), ('"1\n2"', "3")]):
+        put(f"{root}/{number}", "1.csv", f"n;v\n1;{first}\n")
+        put(f"{root}/{number}", "2.csv", f"n;v\n\n1;{second}\n")
+        files = [f"{root}/{number}/{x}.csv" for x in (1, 2)]
+        for more in [{}] + [{"multiLine": "true"}, {"nullValue": "x"}] * (first in ("x", '"1\n2"')):
+            full = spark.read.options(**options, **more, inferSchema="true").csv(files).schema
+            assert EV.infer_schema(spark, files, options | more, ["v"])["v"] == full["v"], (first, second)
+    put(root, "header.csv", "n;v\n")
+    assert EV.infer_schema(spark, [f"{root}/header.csv"], options, ["n", "v"]).names == ["n", "v"]
+
+
 def test_a_file_that_lands_during_a_batch_waits_for_its_own(spark, monkeypatch):
     root = work_dir(spark, "late-file")
     dataset = {"landing_path": f"{root}/landing", "datasource": "d", "dataset": "t"}

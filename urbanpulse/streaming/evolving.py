@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from urbanpulse.sources.fs import exists, first_line
@@ -26,6 +26,10 @@ from urbanpulse.streaming import bronze as B
 #: Files of one micro-batch; their names and first lines pass through the driver.
 FILES_PER_BATCH = 1000
 BATCH_COLUMN = "ingest_batch"
+#: Lines of a file among which one with text in its new columns is looked for.
+FIRST_LINES = 20
+#: Reader options with which a line by itself may be read otherwise than within its file.
+OPTIONS_BEYOND_LINES = {"multiline", "linesep", "encoding", "charset", "samplingratio"}
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -59,8 +63,8 @@ def widen_schema(stored: T.StructType | None, headers: dict[tuple, list[str]],
                  infer) -> tuple[T.StructType, list[tuple]]:
     """The stored schema plus new columns, in header order, and the headers that do not fit it.
 
-    ``infer`` gives the schema of some files. Shorter headers come first, so of two that disagree
-    the longer one is refused.
+    ``infer`` gives the schema of some files, of which only the given columns are new. Shorter
+    headers come first, so of two that disagree the longer one is refused.
     """
     fields = list(stored.fields) if stored is not None else []
     refused = []
@@ -69,11 +73,35 @@ def widen_schema(stored: T.StructType | None, headers: dict[tuple, list[str]],
         if list(header[:len(names)]) != names[:len(header)] or len(set(header)) < len(header):
             refused.append(header)
         elif len(header) > len(names):
-            inferred = infer(headers[header])
+            inferred = infer(headers[header], header[len(names):])
             fields += [T.StructField(c, inferred[c].dataType, True) for c in header[len(names):]]
     return T.StructType(fields), refused
 
 
+def _read_lines(spark: SparkSession, reader: DataFrameReader, lines: list[str]) -> DataFrame:
+    """Lines of CSV read like a file. From an RDD they would pass through Python on the executors."""
+    texts = spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(reader._jreader.csv(spark._jsparkSession.createDataset(lines, texts)), spark)
+
+
+def infer_schema(spark: SparkSession, files: list[str], options: dict[str, str],
+                 columns: list[str]) -> T.StructType:
+    """The schema of CSV files that share a header; ``columns`` have their types by all rows.
+
+    One value that is text makes its column text, whatever the other rows hold. So if a single line
+    has text in all of ``columns``, their types are known; otherwise every row is read.
+    """
+    reader = spark.read.options(**options, inferSchema="true")
+    if not OPTIONS_BEYOND_LINES & {x.lower() for x in options}:
+        lines = [r.value for r in spark.read.text(files[0]).head(FIRST_LINES)]
+        fullest = max(lines[1:], key=len, default="")
+        one = _read_lines(spark, reader, [*lines[:1], fullest])
+        row = one.first()
+        if row and all(row[c] and one.schema[c].dataType == T.StringType() for c in columns):
+            return one.schema
+    return reader.csv(files).schema
+
+
 def apply_hints(schema: T.StructType, hints: dict[str, str]) -> T.StructType:
     return T.StructType([
         T.StructField(f.name, T._parse_datatype_string(hints[f.name]), True)
@@ -88,9 +116,10 @@ def land_files(spark: SparkSession, files: list[str], dataset: dict, bronze_path
     stored = (T.StructType.fromJson(json.loads(_read_text(spark, path)))
               if exists(spark, path) else None)
     headers = headers_of(spark, files, options.get("sep", ","))
-    schema, refused = widen_schema(stored, headers, lambda some: spark.read.options(
-        **options, inferSchema="true").csv(some).schema)
-    schema = apply_hints(schema, dataset.get("schema_hints", {}))
+    hints = dataset.get("schema_hints", {})
+    schema, refused = widen_schema(stored, headers, lambda some, new: infer_schema(
+        spark, some, options, [c for c in new if c not in hints]))
+    schema = apply_hints(schema, hints)
     if schema != stored and schema.fields:
         _write_text(spark, path, schema.json())
     target = B.dataset_path(bronze_path, dataset)
